@@ -15,7 +15,7 @@ PLAIN_DECIMAL_TEXT = "^-?[0-9]+(\\.[0-9]{1,2})?$"
 
 def strict_date(text: Column) -> Column:
     """The text as a date when it is exactly ``yyyy-MM-dd`` and a real calendar day, else NULL."""
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     well_formed = text.rlike(ISO_DATE_TEXT) & (F.date_format(parsed, "yyyy-MM-dd") == text)
     return F.when(well_formed, parsed)
 
