@@ -1,0 +1,84 @@
+"""A keyed result table maintained by micro-batches, exactly once.
+
+Parquet has no in-place MERGE, so every applied micro-batch writes a new snapshot of the table
+(the previous snapshot without the batch's keys, plus the batch's rows) into its own folder, and then
+records a commit marker for that batch's epoch.  Readers take the snapshot of the highest committed
+epoch.  Spark may hand the same epoch to ``foreachBatch`` again after a restart; an epoch whose marker
+exists is skipped, so no batch is applied twice, and one whose marker is missing is simply rewritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from mendspark.sources.storage import is_committed, read_written, write_table
+
+INITIAL_EPOCH = -1
+
+
+class SnapshotTable:
+    """Keyed table at ``path`` whose rows are replaced by key, one committed snapshot per epoch."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.schema = schema
+
+    def _snapshot(self, epoch: int) -> str:
+        return f"{self.path}/snapshot/epoch={epoch}"
+
+    def _marker(self, epoch: int) -> str:
+        return f"{self.path}/_commits/epoch={epoch}"
+
+    def committed_epoch(self) -> int | None:
+        """The highest epoch whose snapshot has committed, or None for an empty table."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return None
+        epochs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
+                  if s.getPath().getName().startswith("epoch=")]
+        epochs = [e for e in epochs if is_committed(self.spark, self._marker(e))]
+        return max(epochs) if epochs else None
+
+    def current(self) -> DataFrame | None:
+        epoch = self.committed_epoch()
+        if epoch is None:
+            return None
+        return read_written(self.spark, self._snapshot(epoch), self.schema)
+
+    def read(self) -> DataFrame:
+        """The current rows (empty with the table's schema before the first commit)."""
+        cur = self.current()
+        return cur if cur is not None else self.spark.createDataFrame([], self.schema)
+
+    def _commit(self, epoch: int) -> None:
+        marker = self.spark.createDataFrame([(epoch,)], "epoch long").coalesce(1)
+        write_table(marker, self._marker(epoch))
+
+    def upsert(self, rows: DataFrame, epoch: int, remove_keys: DataFrame | None = None) -> bool:
+        """Apply one batch: drop the keys in ``rows`` (and ``remove_keys``), add ``rows``.
+
+        Returns False when the epoch had already been applied.
+        """
+        done = self.committed_epoch()
+        if done is not None and epoch <= done:
+            return False
+        rows = rows.select(*self.schema.fieldNames())
+        keys = rows.select(self.key)
+        if remove_keys is not None:
+            keys = keys.unionByName(remove_keys.select(self.key))
+        previous = self.current()
+        new = rows if previous is None else previous.join(keys.distinct(), self.key, "left_anti").unionByName(rows)
+        write_table(new, self._snapshot(epoch))
+        self._commit(epoch)
+        return True
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Write the starting rows once (before any batch); a no-op when the table already exists."""
+        if self.committed_epoch() is None:
+            write_table(rows.select(*self.schema.fieldNames()), self._snapshot(INITIAL_EPOCH))
+            self._commit(INITIAL_EPOCH)
