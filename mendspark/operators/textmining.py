@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from mendspark.functions.text import words
 
@@ -43,24 +46,52 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when(union > 0, inter / union).otherwise(F.lit(1.0))
 
 
+def _multiply_shift_params(n_hash: int, seed: int = 20240101) -> tuple[np.ndarray, np.ndarray]:
+    """Odd multipliers and offsets of ``n_hash`` multiply-shift hash functions on 64-bit keys."""
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2**63 - 1, size=n_hash, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2**63 - 1, size=n_hash, dtype=np.int64).astype(np.uint64)
+    return a, b
+
+
+def minhash_band_keys(bands: int, rows_per_band: int):
+    """A pandas UDF: array of 64-bit shingle hashes -> one key per band of the MinHash signature.
+
+    The signature is the minimum of ``bands * rows_per_band`` multiply-shift hashes over the shingles;
+    each band's ``rows_per_band`` values are folded into one key.  Runs on Arrow batches with numpy.
+    """
+    a, b = _multiply_shift_params(bands * rows_per_band)
+    fold = np.array([pow(1_000_003, i, 2**64) for i in range(rows_per_band)], dtype=np.uint64)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def band_keys(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in hashes:
+                x = np.asarray(h, dtype=np.int64).astype(np.uint64)
+                sig = (np.multiply.outer(x, a) + b).min(axis=0) if len(x) else np.zeros(len(a), np.uint64)
+                keys = (sig.reshape(bands, rows_per_band) * fold).sum(axis=1)
+                out.append(keys.astype(np.int64))
+        return pd.Series(out)
+
+    return band_keys
+
+
 def near_duplicate_texts(df: DataFrame, id_col: str, text_col: str, group: str, threshold: float = 0.8,
                          bands: int = 20, rows_per_band: int = 5) -> DataFrame:
     """Pairs of rows of the same ``group`` whose texts' shingle sets have Jaccard index >= ``threshold``.
 
-    MinHash signatures (``bands * rows_per_band`` hash functions, each a seeded 64-bit hash of the
-    shingle) are cut into bands; two texts become candidates when any band matches within the group.
-    A pair with similarity ``s`` is missed with probability ``(1 - s^r)^b`` (below 0.05 % at s = 0.8
-    with 20 bands of 5).  Every candidate is then checked with its exact Jaccard index, which is the
-    ``similarity`` reported, so no pair below ``threshold`` is returned.
+    MinHash signatures of ``bands * rows_per_band`` hash functions are cut into bands; two texts become
+    candidates when any band key matches within the group.  A pair with similarity ``s`` is missed with
+    probability ``(1 - s^r)^b`` (below 0.05 % at s = 0.8 with 20 bands of 5).  Every candidate is then
+    checked with its exact Jaccard index, which is the ``similarity`` reported, so no pair below
+    ``threshold`` is returned.  Shingling, banding and the candidate joins run on the JVM; only the
+    signature arithmetic runs in an Arrow-batched pandas UDF.
     """
-    n_hash = bands * rows_per_band
     sh = df.select(F.col(id_col).alias("_id"), F.col(group).alias("_g"), shingles(F.col(text_col)).alias("_sh"))
-    sig = sh.withColumn("_sig", F.transform(
-        F.sequence(F.lit(0), F.lit(n_hash - 1)),
-        lambda i: F.array_min(F.transform(F.col("_sh"), lambda s: F.xxhash64(i, s)))))
-    banded = sig.select("_id", "_g", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice(F.col("_sig"), b * rows_per_band + 1, rows_per_band)))).alias("_band", "_key"))
+    hashed = sh.select("_id", "_g", F.transform(F.col("_sh"), lambda s: F.xxhash64(s)).alias("_h"))
+    band_keys = minhash_band_keys(bands, rows_per_band)
+    banded = hashed.select("_id", "_g", F.posexplode(band_keys(F.col("_h"))).alias("_band", "_key"))
     a = banded.select(F.col("_id").alias("left_id"), "_g", "_band", "_key")
     b = banded.select(F.col("_id").alias("right_id"), "_g", "_band", "_key")
     candidates = (a.join(b, ["_g", "_band", "_key"]).where(F.col("left_id") < F.col("right_id"))
