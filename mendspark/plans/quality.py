@@ -105,10 +105,13 @@ def _profile_sql(table: str, columns: list[str]) -> str:
 
 
 MASTER_PROFILE_SQL = "\nUNION ALL\n".join([
-    _profile_sql("customer_rev", ["customer_id", "seq", "name", "company_id", "segment", "phone", "address"]),
-    _profile_sql("supplier_rev", ["supplier_id", "seq", "name", "company_id", "tax_no"]),
-    _profile_sql("item_rev", ["item_id", "seq", "item_code", "name", "brand", "category", "uom", "supplier_id"]),
-    _profile_sql("price_rev", ["item_id", "valid_from", "unit_price", "currency", "seq", "source_file"]),
+    _profile_sql("customer_rev", ["customer_id", "seq", "name", "company_id", "segment", "phone", "address",
+                                  "updated_at"]),
+    _profile_sql("supplier_rev", ["supplier_id", "seq", "name", "company_id", "tax_no", "updated_at"]),
+    _profile_sql("item_rev", ["item_id", "seq", "item_code", "name", "brand", "category", "uom", "supplier_id",
+                              "updated_at"]),
+    _profile_sql("price_rev", ["item_id", "valid_from", "unit_price", "currency", "seq", "source_file",
+                               "loaded_at"]),
 ])
 
 
@@ -170,3 +173,4 @@ FROM j WHERE NOT in_l OR NOT in_r OR len(d) > 0
 
 
 ENVIRONMENT_DIFF_CUSTOMERS_SQL = _environment_diff_sql()
+

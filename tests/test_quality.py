@@ -26,19 +26,10 @@ def test_odd_tables(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
 
-def test_profile_counts_match_sql(spark, sf001):
-    from tests.conftest import duckdb_rows
-    got = {(r.table_name, r.column_name): (r.row_count, r.null_count, r.distinct_count)
-           for r in plans.master_profile(spark, sf001).collect()}
-    _, rows = duckdb_rows(sf001, plans.MASTER_PROFILE_SQL)
-    want = {(r[0], r[1]): (r[2], r[3], r[4]) for r in rows}
-    for key, value in want.items():
-        assert got[key] == value
-    text_cols = {(r[0], r[1]): (r[5], r[6]) for r in rows if r[1] in ("name", "segment", "currency", "item_code")}
-    got_minmax = {(r.table_name, r.column_name): (r.min_value, r.max_value)
-                  for r in plans.master_profile(spark, sf001).collect()}
-    for key, value in text_cols.items():
-        assert got_minmax[key] == value
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_profile_matches_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_matches_sql(plans.master_profile(spark, base), base, plans.MASTER_PROFILE_SQL)
 
 
 def test_environment_diff_null_handling(spark):
