@@ -31,12 +31,18 @@ def keyword_counts(complaint: DataFrame, top: int = 10, min_length: int = 3) ->
 
 
 def shingles(text: Column, size: int = 3) -> Column:
-    """The set of runs of ``size`` consecutive lower-cased words (the whole word list when shorter)."""
+    """The set of runs of ``size`` consecutive lower-cased words (the whole word list when shorter).
+
+    The runs come from ``size`` shifted slices of the word list zipped together, so the text is split
+    once and each run is joined from its own zipped element (linear in the number of words).  A text
+    without words gives one empty run; a NULL text gives an empty set.
+    """
     w = words(text)
-    n = F.size(w)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(n - size + 1, F.lit(1))),
-                       lambda i: F.array_join(F.slice(w, i, size), " "))
-    return F.array_distinct(runs)
+    runs = F.greatest(F.size(w) - size + 1, F.lit(1))
+    zipped = F.arrays_zip(*[F.slice(w, k + 1, runs) for k in range(size)])
+    joined = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(size)]))
+    return F.coalesce(F.array_distinct(F.when(F.size(w) == 0, F.array(F.lit(""))).otherwise(joined)),
+                      F.array().cast("array<string>"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -81,28 +87,44 @@ def near_duplicate_texts(df: DataFrame, id_col: str, text_col: str, group: str,
                          bands: int = 20, rows_per_band: int = 5) -> DataFrame:
     """Pairs of rows of the same ``group`` whose texts' shingle sets have Jaccard index >= ``threshold``.
 
-    MinHash signatures of ``bands * rows_per_band`` hash functions are cut into bands; two texts become
+    Rows of a group with identical shingle sets are first collapsed to one representative (the smallest
+    id), so copies of one text cost only their output pairs.  MinHash signatures of
+    ``bands * rows_per_band`` hash functions over the representatives are cut into bands; two become
     candidates when any band key matches within the group.  A pair with similarity ``s`` is missed with
     probability ``(1 - s^r)^b`` (below 0.05 % at s = 0.8 with 20 bands of 5).  Every candidate is then
     checked with its exact Jaccard index, which is the ``similarity`` reported, so no pair below
-    ``threshold`` is returned.  Shingling, banding and the candidate joins run on the JVM; only the
+    ``threshold`` is returned.  Each representative pair is expanded to the ids behind it; ids sharing
+    one shingle set pair with similarity 1.  Shingling, banding and the joins run on the JVM; only the
     signature arithmetic runs in an Arrow-batched pandas UDF.
     """
-    sh = df.select(F.col(id_col).alias("_id"), F.col(group).alias("_g"), shingles(F.col(text_col)).alias("_sh"))
-    hashed = sh.select("_id", "_g", F.transform(F.col("_sh"), lambda s: F.xxhash64(s)).alias("_h"))
+    sh = (df.select(F.col(id_col).alias("_id"), F.col(group).alias("_g"), shingles(F.col(text_col)).alias("_sh"))
+          .where(F.col("_g").isNotNull() & F.col("_id").isNotNull()))
+    reps = sh.groupBy("_g", "_sh").agg(F.min("_id").alias("_rep"))
+    members = sh.join(reps, ["_g", "_sh"]).select("_g", "_rep", "_id")
+
+    hashed = reps.select("_rep", "_g", F.transform(F.col("_sh"), lambda s: F.xxhash64(s)).alias("_h"))
     band_keys = minhash_band_keys(bands, rows_per_band)
-    banded = hashed.select("_id", "_g", F.posexplode(band_keys(F.col("_h"))).alias("_band", "_key"))
-    a = banded.select(F.col("_id").alias("left_id"), "_g", "_band", "_key")
-    b = banded.select(F.col("_id").alias("right_id"), "_g", "_band", "_key")
-    candidates = (a.join(b, ["_g", "_band", "_key"]).where(F.col("left_id") < F.col("right_id"))
-                  .select("_g", "left_id", "right_id").distinct())
-    sets = sh.select("_id", "_sh")
-    scored = (candidates
-              .join(sets.select(F.col("_id").alias("left_id"), F.col("_sh").alias("_l")), "left_id")
-              .join(sets.select(F.col("_id").alias("right_id"), F.col("_sh").alias("_r")), "right_id")
-              .withColumn("similarity", jaccard(F.col("_l"), F.col("_r")).cast("double")))
-    return (scored.where(F.col("similarity") >= threshold)
-            .select("left_id", "right_id", F.col("_g").alias(group), "similarity"))
+    banded = hashed.select("_rep", "_g", F.posexplode(band_keys(F.col("_h"))).alias("_band", "_key"))
+    a = banded.select(F.col("_rep").alias("_r1"), "_g", "_band", "_key")
+    b = banded.select(F.col("_rep").alias("_r2"), "_g", "_band", "_key")
+    candidates = (a.join(b, ["_g", "_band", "_key"]).where(F.col("_r1") < F.col("_r2"))
+                  .select("_g", "_r1", "_r2").distinct())
+    sets = reps.select("_rep", "_sh")
+    rep_pairs = (candidates
+                 .join(sets.select(F.col("_rep").alias("_r1"), F.col("_sh").alias("_l")), "_r1")
+                 .join(sets.select(F.col("_rep").alias("_r2"), F.col("_sh").alias("_r")), "_r2")
+                 .withColumn("similarity", jaccard(F.col("_l"), F.col("_r")).cast("double"))
+                 .where(F.col("similarity") >= threshold)
+                 .select("_g", "_r1", "_r2", "similarity"))
+
+    left = members.select("_g", F.col("_rep").alias("_r1"), F.col("_id").alias("_a"))
+    right = members.select("_g", F.col("_rep").alias("_r2"), F.col("_id").alias("_b"))
+    differing = rep_pairs.join(left, ["_g", "_r1"]).join(right, ["_g", "_r2"]).select("_g", "_a", "_b", "similarity")
+    same = (left.join(right.withColumnRenamed("_r2", "_r1"), ["_g", "_r1"]).where(F.col("_a") < F.col("_b"))
+            .select("_g", "_a", "_b", F.lit(1.0).alias("similarity")))
+    return (differing.unionByName(same)
+            .select(F.least("_a", "_b").alias("left_id"), F.greatest("_a", "_b").alias("right_id"),
+                    F.col("_g").alias(group), "similarity"))
 
 
 def complaint_category_model(complaint: DataFrame, holdout_modulus: int = 5, num_features: int = 1 << 16):

@@ -106,22 +106,74 @@ def test_sessions_matches_brute_force(spark):
                 assert got[i] == starts[t]
 
 
-def test_near_duplicates_recall_and_precision(spark, sf001):
+def _py_shingles(text):
+    if text is None:
+        return set()
+    w = text.lower().split()
+    if len(w) < 3:
+        return {" ".join(w)}
+    return {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}
+
+
+def _py_jaccard(a, b):
+    union = a | b
+    return len(a & b) / len(union) if union else 1.0
+
+
+def test_shingles_match_python(spark):
     from pyspark.sql import functions as F
 
-    from mendspark.operators.textmining import jaccard, shingles
-    from mendspark.sources.tables import Tables
-    c = Tables(spark, sf001).complaint
-    sh = c.select("complaint_id", "customer_id", shingles(F.col("text")).alias("s"))
-    a, b = sh.alias("a"), sh.alias("b")
-    exact = (a.join(b, (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.complaint_id") < F.col("b.complaint_id")))
-             .select(F.col("a.complaint_id").alias("l"), F.col("b.complaint_id").alias("r"),
-                     jaccard(F.col("a.s"), F.col("b.s")).alias("sim")).collect())
-    got = {(r.left_id, r.right_id): r.similarity for r in plans.complaint_near_duplicates(spark, sf001).collect()}
-    sims = {(r.l, r.r): r.sim for r in exact}
+    from mendspark.operators.textmining import shingles
+    texts = [None, "", "   ", "One", "a B", "A b C", "a b c d a b c", "x\ty\nz  w", "same same same same"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    got = {r.id: set(r.s) for r in df.select("id", shingles(F.col("text")).alias("s")).collect()}
+    assert got == {i: _py_shingles(t) for i, t in enumerate(texts)}
+
+
+def _check_near_duplicates(rows, got):
+    by_customer = {}
+    for cid, cust, text in rows:
+        if cust is not None and cid is not None:
+            by_customer.setdefault(cust, []).append((cid, _py_shingles(text)))
+    sims = {}
+    for members in by_customer.values():
+        for i, (a, sa) in enumerate(members):
+            for b, sb in members[i + 1:]:
+                if a != b:
+                    sims[(min(a, b), max(a, b))] = _py_jaccard(sa, sb)
     must = {p for p, s in sims.items() if s >= 0.8}
     assert len(must & set(got)) >= 0.95 * len(must)
     assert all(sims[p] >= 0.6 and abs(sims[p] - s) <= 0.1 for p, s in got.items())
+    return must
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicates_recall_and_precision(spark, data_root, folder):
+    from mendspark.sources.tables import Tables
+    base = f"{data_root}/{folder}"
+    rows = [(r.complaint_id, r.customer_id, r.text)
+            for r in Tables(spark, base).complaint.select("complaint_id", "customer_id", "text").collect()]
+    result = plans.complaint_near_duplicates(spark, base).collect()
+    got = {(r.left_id, r.right_id): r.similarity for r in result}
+    assert len(got) == len(result)
+    _check_near_duplicates(rows, got)
+
+
+def test_near_duplicates_copies_and_odd_texts(spark):
+    from mendspark.operators.textmining import near_duplicate_texts
+    # Made-up complaint texts: three copies of one text, a near copy, a different text, empty and
+    # NULL texts, and a row without a customer.
+    base = "the technician arrived late and the replacement part was the wrong model for this unit"
+    rows = [(1, 10, base), (2, 10, base.upper()), (3, 10, "  " + base), (4, 10, base + " again"),
+            (5, 10, "billing was wrong twice"), (6, 10, ""), (7, 10, ""), (8, 10, None), (9, 10, None),
+            (10, None, base), (11, 20, base)]
+    df = spark.createDataFrame(rows, "complaint_id long, customer_id long, text string")
+    result = near_duplicate_texts(df, "complaint_id", "text", "customer_id").collect()
+    got = {(r.left_id, r.right_id): r.similarity for r in result}
+    assert len(got) == len(result)
+    must = _check_near_duplicates(rows, got)
+    assert must <= set(got)
+    assert {(1, 2), (1, 3), (2, 3), (6, 7), (8, 9)} <= set(got)
 
 
 def test_category_model_beats_baseline(spark, sf001):
