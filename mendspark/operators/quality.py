@@ -2,31 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _as_distinct_text(c: str, dtype: T.DataType) -> Column:
+    """Text that is equal for two values exactly when ``count(DISTINCT)`` counts them as one value."""
+    col = F.col(c)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double")).cast("string")
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(col)
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(col)
+    return col.cast("string")
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column of ``df``: rows, NULLs, distinct non-NULL values, minimum and maximum as text.
 
-    One aggregation computes every column at once; minimum and maximum compare values in the column's
-    own type (text by code point) and are only then written as text.
+    Counts, minimum and maximum come from one aggregation without grouping keys (a single pass that
+    ships only one partial row per partition); minimum and maximum compare values in the column's own
+    type (text by code point) and are only then written as text.  Distinct counts unpivot the table to
+    ``(column, value)`` and count the groups of a hash aggregation whose partial step runs before the
+    shuffle, so a value repeated in a third of the rows is combined map-side.
     """
+    cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"{c}__n"), F.count_distinct(F.col(c)).alias(f"{c}__d"),
-                 F.min(F.col(c)).cast("string").alias(f"{c}__lo"),
+    for c in cols:
+        aggs += [F.count(F.col(c)).alias(f"{c}__n"), F.min(F.col(c)).cast("string").alias(f"{c}__lo"),
                  F.max(F.col(c)).cast("string").alias(f"{c}__hi")]
     per_column = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
+        F.struct(F.lit(i).alias("_c"), F.lit(c).alias("column_name"),
                  (F.col("_rows") - F.col(f"{c}__n")).alias("null_count"),
-                 F.col(f"{c}__d").alias("distinct_count"),
                  F.col(f"{c}__lo").alias("min_value"), F.col(f"{c}__hi").alias("max_value"))
-        for c in df.columns])
-    return (df.agg(*aggs)
-            .select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"),
-                    F.inline(per_column))
-            .select("table_name", "column_name", "row_count", "null_count", "distinct_count",
+        for i, c in enumerate(cols)])
+    totals = df.agg(*aggs).select(F.col("_rows").alias("row_count"), F.inline(per_column))
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    values = F.array(*[F.struct(F.lit(i).alias("_c"), _as_distinct_text(c, types[c]).alias("_v"))
+                       for i, c in enumerate(cols)])
+    distinct = (df.select(F.inline(values)).where(F.col("_v").isNotNull())
+                .select("_c", "_v").distinct()
+                .groupBy("_c").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (totals.join(distinct, "_c", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
+                    F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
                     "min_value", "max_value"))
 
 

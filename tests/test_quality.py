@@ -114,3 +114,16 @@ def test_clusters_long_chain(spark):
     got = {r.id: (r.cluster_id, r.cluster_size) for r in clusters.connected_components(links, "a", "b").collect()}
     assert all(got[i] == (1, 40) for i in range(1, 41))
     assert got[102] == (100, 3) and got[101] == (100, 3)
+
+
+def test_column_profile_distinct_counts_follow_value_equality(spark):
+    from pyspark.sql import functions as F
+
+    from mendspark.operators.quality import column_profile
+    rows = [(0.0, b"\x00\xff", [1, 2]), (-0.0, b"\x00\xff", [1, 2]), (float("nan"), None, [2, 1]),
+            (float("nan"), b"", None), (1.5, b"\x01", [1]), (None, b"\x01", [1])]
+    df = spark.createDataFrame(rows, "x double, b binary, a array<int>")
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in column_profile(df, "t").collect()}
+    want = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+    nulls = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in df.columns]).first().asDict()
+    assert got == {c: (6, nulls[c], want[c]) for c in df.columns}
