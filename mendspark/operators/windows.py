@@ -85,36 +85,36 @@ def first_at_or_after(left: DataFrame, right: DataFrame, key: str, left_ts: str,
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Add ``session_start`` to every row: a session of a key starts at its first row and at every row
-    more than ``gap_seconds`` after the key's previous row time (an exact gap stays in the session;
-    equal times share a session).
+    """Add ``session_start`` to every row with a ``key`` and a ``ts``: a session of a key starts at its
+    first row and at every row more than ``gap_seconds`` after the key's previous row time (an exact gap
+    stays in the session; equal times share a session).
 
     Buckets are ``gap`` wide, so the previous time that decides a start lies in the same or the previous
-    bucket; the start that governs a row is found in its bucket or carried from earlier buckets through
-    one aggregate row per key and bucket.
+    bucket.  One window pass over ``(key, bucket)`` finds the starts inside each bucket; a summary of one
+    row per key and bucket (first and last time, latest inner start) then decides whether each bucket's
+    first row starts a session and carries the latest start forward to buckets that have none.  The rows
+    themselves go through one shuffle and one sort, however many rows one key holds.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    times = (df.select(F.col(key).alias("_k"), F.col(ts).alias("_t")).distinct()
-             .withColumn("_us", epoch_micros(F.col("_t")))
-             .withColumn("_b", _bucket("_us", gap)))
-    bucket_last = (times.groupBy("_k", "_b").agg(F.max("_us").alias("_last_us"))
-                   .select("_k", (F.col("_b") + 1).alias("_b"), F.col("_last_us").alias("_prev_bucket_us")))
-    in_bucket = Window.partitionBy("_k", "_b").orderBy("_us")
-    flagged = (times.withColumn("_prev", F.lag("_us").over(in_bucket))
-               .join(bucket_last, ["_k", "_b"], "left")
-               .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_prev_bucket_us")))
-               .withColumn("_start", F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap)))
-    running = (Window.partitionBy("_k", "_b").orderBy("_us")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = flagged.withColumn("_local_start", F.max(F.when(F.col("_start"), F.col("_t"))).over(running))
-    bucket_start = (flagged.where(F.col("_start")).groupBy("_k", "_b")
-                    .agg(F.max("_t").alias("_bucket_start")))
-    all_buckets = times.select("_k", "_b").distinct()
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (all_buckets.join(bucket_start, ["_k", "_b"], "left")
-               .withColumn("_carried", F.max("_bucket_start").over(earlier))
-               .select("_k", "_b", "_carried"))
-    starts = (local.join(carried, ["_k", "_b"], "left")
-              .select(F.col("_k").alias(key), F.col("_t").alias(ts),
-                      F.coalesce(F.col("_local_start"), F.col("_carried")).alias("session_start")))
-    return df.join(starts, [key, ts])
+    rows = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+            .withColumn("_us", epoch_micros(F.col(ts)))
+            .withColumn("_b", _bucket("_us", gap)))
+    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("_us").over(in_bucket)
+    flagged = rows.withColumn("_inner_start", prev.isNotNull() & (F.col("_us") - prev > gap))
+    local = flagged.withColumn("_local_start", F.max(F.when(F.col("_inner_start"), F.col(ts))).over(running))
+
+    buckets = local.groupBy(key, "_b").agg(
+        F.min("_us").alias("_first_us"), F.min(ts).alias("_first_t"), F.max("_us").alias("_last_us"),
+        F.max(F.when(F.col("_inner_start"), F.col(ts))).alias("_last_inner"))
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last_us").over(by_bucket)
+    first_starts = prev_last.isNull() | (F.col("_first_us") - prev_last > gap)
+    summary = (buckets.withColumn("_first_start", F.when(first_starts, F.col("_first_t")))
+               .withColumn("_latest", F.coalesce("_last_inner", "_first_start"))
+               .withColumn("_carried", F.max("_latest").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+               .select(key, "_b", F.coalesce("_first_start", "_carried").alias("_bucket_base")))
+    return (local.join(summary, [key, "_b"])
+            .withColumn("session_start", F.coalesce("_local_start", "_bucket_base"))
+            .drop("_us", "_b", "_inner_start", "_local_start", "_bucket_base"))

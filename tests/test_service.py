@@ -90,8 +90,9 @@ def test_sessions_matches_brute_force(spark):
     base = dt.datetime(2022, 1, 1)
     rows = [(i, rnd.randint(1, 3), base + dt.timedelta(minutes=rnd.choice([0, 30, 60, 120, 121, 400]) * rnd.randint(0, 40)))
             for i in range(400)]
-    df = spark.createDataFrame(rows, "id long, k long, t timestamp_ntz")
+    df = spark.createDataFrame(rows + [(400, None, base), (401, 1, None)], "id long, k long, t timestamp_ntz")
     got = {r.id: r.session_start for r in windows.sessionize(df, "k", "t", 7200).collect()}
+    assert set(got) == set(range(400))
     for k in {1, 2, 3}:
         times = sorted({t for _, kk, t in rows if kk == k})
         start, starts = None, {}
