@@ -87,41 +87,48 @@ def near_duplicate_texts(df: DataFrame, id_col: str, text_col: str, group: str,
                          bands: int = 20, rows_per_band: int = 5) -> DataFrame:
     """Pairs of rows of the same ``group`` whose texts' shingle sets have Jaccard index >= ``threshold``.
 
-    Rows of a group with identical shingle sets are first collapsed to one representative (the smallest
-    id), so copies of one text cost only their output pairs.  MinHash signatures of
-    ``bands * rows_per_band`` hash functions over the representatives are cut into bands; two become
-    candidates when any band key matches within the group.  A pair with similarity ``s`` is missed with
-    probability ``(1 - s^r)^b`` (below 0.05 % at s = 0.8 with 20 bands of 5).  Every candidate is then
-    checked with its exact Jaccard index, which is the ``similarity`` reported, so no pair below
-    ``threshold`` is returned.  Each representative pair is expanded to the ids behind it; ids sharing
-    one shingle set pair with similarity 1.  Shingling, banding and the joins run on the JVM; only the
-    signature arithmetic runs in an Arrow-batched pandas UDF.
+    Shingles are kept as sorted sets of 64-bit hashes; two different shingles of one pair share a hash
+    with probability about ``n^2 / 2^64``, far below any visible change in a similarity.  Rows of a
+    group with the same set are collapsed to one representative (the smallest id), so copies of one
+    text cost only their output pairs.  MinHash signatures of ``bands * rows_per_band`` hash functions
+    over the representatives are cut into bands; two become candidates when any band key matches within
+    the group.  A pair with similarity ``s`` is missed with probability ``(1 - s^r)^b`` (below 0.05 % at
+    s = 0.8 with 20 bands of 5).  Every candidate is then checked with its Jaccard index over the hash
+    sets, which is the ``similarity`` reported.  Each representative pair is expanded to the ids behind
+    it; ids sharing one set pair with similarity 1.  Self-joins join two aliases of one DataFrame, so
+    Spark computes each side once and reuses its shuffle.  Only the signature arithmetic runs in an
+    Arrow-batched pandas UDF.
     """
-    sh = (df.select(F.col(id_col).alias("_id"), F.col(group).alias("_g"), shingles(F.col(text_col)).alias("_sh"))
-          .where(F.col("_g").isNotNull() & F.col("_id").isNotNull()))
-    reps = sh.groupBy("_g", "_sh").agg(F.min("_id").alias("_rep"))
-    members = sh.join(reps, ["_g", "_sh"]).select("_g", "_rep", "_id")
+    hashes = F.array_sort(F.array_distinct(F.transform(shingles(F.col(text_col)), lambda s: F.xxhash64(s))))
+    sh = (df.select(F.col(id_col).alias("_id"), F.col(group).alias("_g"), hashes.alias("_h"))
+          .where(F.col("_g").isNotNull() & F.col("_id").isNotNull() & F.col("_h").isNotNull()))
+    reps = sh.groupBy("_g", "_h").agg(F.min("_id").alias("_rep")).where(F.col("_rep").isNotNull())
+    members = sh.join(reps, ["_g", "_h"]).select("_g", "_rep", "_id")
 
-    hashed = reps.select("_rep", "_g", F.transform(F.col("_sh"), lambda s: F.xxhash64(s)).alias("_h"))
     band_keys = minhash_band_keys(bands, rows_per_band)
-    banded = hashed.select("_rep", "_g", F.posexplode(band_keys(F.col("_h"))).alias("_band", "_key"))
-    a = banded.select(F.col("_rep").alias("_r1"), "_g", "_band", "_key")
-    b = banded.select(F.col("_rep").alias("_r2"), "_g", "_band", "_key")
-    candidates = (a.join(b, ["_g", "_band", "_key"]).where(F.col("_r1") < F.col("_r2"))
-                  .select("_g", "_r1", "_r2").distinct())
-    sets = reps.select("_rep", "_sh")
-    rep_pairs = (candidates
-                 .join(sets.select(F.col("_rep").alias("_r1"), F.col("_sh").alias("_l")), "_r1")
-                 .join(sets.select(F.col("_rep").alias("_r2"), F.col("_sh").alias("_r")), "_r2")
-                 .withColumn("similarity", jaccard(F.col("_l"), F.col("_r")).cast("double"))
-                 .where(F.col("similarity") >= threshold)
-                 .select("_g", "_r1", "_r2", "similarity"))
-
-    left = members.select("_g", F.col("_rep").alias("_r1"), F.col("_id").alias("_a"))
-    right = members.select("_g", F.col("_rep").alias("_r2"), F.col("_id").alias("_b"))
-    differing = rep_pairs.join(left, ["_g", "_r1"]).join(right, ["_g", "_r2"]).select("_g", "_a", "_b", "similarity")
-    same = (left.join(right.withColumnRenamed("_r2", "_r1"), ["_g", "_r1"]).where(F.col("_a") < F.col("_b"))
-            .select("_g", "_a", "_b", F.lit(1.0).alias("similarity")))
+    banded = reps.select("_g", "_rep", F.posexplode(band_keys(F.col("_h"))).alias("_band", "_key"))
+    a, b = banded.alias("a"), banded.alias("b")
+    candidates = (a.join(b, (F.col("a._g") == F.col("b._g")) & (F.col("a._band") == F.col("b._band"))
+                         & (F.col("a._key") == F.col("b._key")) & (F.col("a._rep") < F.col("b._rep")))
+                  .select(F.col("a._g").alias("_g"), F.col("a._rep").alias("_r1"), F.col("b._rep").alias("_r2"))
+                  .distinct())
+    l, r = reps.alias("l"), reps.alias("r")
+    rep_pairs = (candidates.alias("c")
+                 .join(l, F.col("c._r1") == F.col("l._rep")).join(r, F.col("c._r2") == F.col("r._rep"))
+                 .select(F.col("c._g").alias("_g"), F.col("c._r1").alias("_r1"), F.col("c._r2").alias("_r2"),
+                         jaccard(F.col("l._h"), F.col("r._h")).cast("double").alias("similarity"))
+                 .where(F.col("similarity") >= threshold))
+
+    m1, m2 = members.alias("m1"), members.alias("m2")
+    differing = (rep_pairs.alias("p")
+                 .join(m1, (F.col("p._g") == F.col("m1._g")) & (F.col("p._r1") == F.col("m1._rep")))
+                 .join(m2, (F.col("p._g") == F.col("m2._g")) & (F.col("p._r2") == F.col("m2._rep")))
+                 .select(F.col("p._g").alias("_g"), F.col("m1._id").alias("_a"), F.col("m2._id").alias("_b"),
+                         F.col("p.similarity").alias("similarity")))
+    same = (m1.join(m2, (F.col("m1._g") == F.col("m2._g")) & (F.col("m1._rep") == F.col("m2._rep"))
+                    & (F.col("m1._id") < F.col("m2._id")))
+            .select(F.col("m1._g").alias("_g"), F.col("m1._id").alias("_a"), F.col("m2._id").alias("_b"),
+                    F.lit(1.0).alias("similarity")))
     return (differing.unionByName(same)
             .select(F.least("_a", "_b").alias("left_id"), F.greatest("_a", "_b").alias("right_id"),
                     F.col("_g").alias(group), "similarity"))
