@@ -83,15 +83,18 @@ def item_duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers linked by duplicate-candidate pairs, grouped into clusters named by the smallest id."""
-    pairs = customer_duplicate_candidates(spark, base_dir)
-    return (clusters.connected_components(pairs, "left_id", "right_id")
+    t = Tables(spark, base_dir)
+    master = master_ops.customer_master_init(t.customer_rev, t.company)
+    links = matching.near_duplicate_links(master, "customer_id", "name", ["company_id"], 1)
+    return (clusters.connected_components(links, "left_id", "right_id")
             .select(F.col("id").alias("customer_id"), "cluster_id", "cluster_size"))
 
 
 def item_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items linked by duplicate-candidate pairs, grouped into clusters named by the smallest id."""
-    pairs = item_duplicate_candidates(spark, base_dir)
-    return (clusters.connected_components(pairs, "left_id", "right_id")
+    master = master_ops.item_master_init(Tables(spark, base_dir).item_rev)
+    links = matching.near_duplicate_links(master, "item_id", "name", ["brand", "category"], 1)
+    return (clusters.connected_components(links, "left_id", "right_id")
             .select(F.col("id").alias("item_id"), "cluster_id", "cluster_size"))
 
 

@@ -87,8 +87,7 @@ def test_duplicates_against_brute_force(spark, sf001, job, block_cols, id_col, k
     assert got == want
 
 
-def test_clusters_match_union_find(spark, sf001):
-    pairs = plans.item_duplicate_candidates(spark, sf001).select("left_id", "right_id").collect()
+def _union_find(pairs) -> dict:
     parent = {}
 
     def find(x):
@@ -99,14 +98,33 @@ def test_clusters_match_union_find(spark, sf001):
         ra, rb = find(a), find(b)
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
-    want = {}
-    for x in list(parent):
-        want[x] = find(x)
+    roots = {x: find(x) for x in list(parent)}
     sizes = {}
-    for root in want.values():
+    for root in roots.values():
         sizes[root] = sizes.get(root, 0) + 1
-    got = {r.item_id: (r.cluster_id, r.cluster_size) for r in plans.item_duplicate_clusters(spark, sf001).collect()}
-    assert got == {x: (root, sizes[root]) for x, root in want.items()}
+    return {x: (root, sizes[root]) for x, root in roots.items()}
+
+
+@pytest.mark.parametrize("pairs_job,clusters_job,id_col", [
+    (plans.item_duplicate_candidates, plans.item_duplicate_clusters, "item_id"),
+    (plans.customer_duplicate_candidates, plans.customer_duplicate_clusters, "customer_id"),
+])
+def test_clusters_match_union_find(spark, sf001, pairs_job, clusters_job, id_col):
+    pairs = pairs_job(spark, sf001).select("left_id", "right_id").collect()
+    got = {r[id_col]: (r.cluster_id, r.cluster_size) for r in clusters_job(spark, sf001).collect()}
+    assert got == _union_find(pairs)
+
+
+def test_links_stay_linear_for_a_crowded_name(spark):
+    rows = ([(1, i, "bolt") for i in range(1, 61)] + [(1, 100, "bolts"), (1, 101, "Bolts "), (1, 102, "nut"),
+            (1, 103, "nuts"), (1, 104, "washer"), (2, 105, "bolt"), (1, 106, None)])
+    df = spark.createDataFrame(rows, "blk int, id long, name string")
+    links = matching.near_duplicate_links(df, "id", "name", ["blk"], 1)
+    assert links.count() <= len(rows)
+    pairs = matching.near_duplicate_pairs(df, "id", "name", ["blk"], 1).select("left_id", "right_id").collect()
+    assert len(pairs) > 60 * 59 // 2
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in clusters.connected_components(links, "left_id", "right_id").collect()}
+    assert got == _union_find(pairs)
 
 
 def test_clusters_long_chain(spark):
