@@ -73,3 +73,24 @@ def heavy_hitter_items(material_line: DataFrame, share: float = 0.01) -> DataFra
     total = material_line.agg(F.sum("quantity")).scalar()
     return per_item.where(F.col("est_quantity") >= F.lit(share) * total).select(
         "item_id", F.col("est_quantity").cast("bigint").alias("est_quantity"))
+
+
+def price_gap_report(material_line: DataFrame, work_order: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per company and item: lines of open work orders that no price period covers on their needed date.
+
+    Lines are narrowed to open orders first, so only those meet the period table; the gap test is a left
+    anti join on ``item_id`` with the date range as its condition (no nested loop).  An item that is
+    unknown, has no periods, or is needed before its first period all count as gaps.
+    """
+    open_orders = (work_order.where(F.lower(F.trim(F.col("status"))) == "open")
+                   .select("work_order_id", "company_id"))
+    lines = material_line.select("work_order_id", "item_id", "quantity", "needed_on").join(open_orders, "work_order_id")
+    p = periods.select(F.col("item_id").alias("_item"), F.col("valid_from").alias("_from"),
+                       F.col("valid_to").alias("_to"))
+    covered = ((lines["item_id"] == p["_item"]) & (p["_from"] <= lines["needed_on"])
+               & (p["_to"].isNull() | (lines["needed_on"] < p["_to"])))
+    return (lines.join(p, covered, "left_anti")
+            .groupBy("company_id", "item_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+                 F.count_distinct("work_order_id").alias("work_orders"),
+                 F.min("needed_on").alias("earliest_needed_on")))

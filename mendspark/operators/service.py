@@ -123,3 +123,27 @@ def dispatch_rejection_rate(process_event: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("step") == "rejected", F.col("work_order_id"))).alias("rejected_orders"))
             .withColumn("rejection_rate",
                         F.col("rejected_orders") / (F.col("accepted_orders") + F.col("rejected_orders"))))
+
+
+def first_time_fix_rate(process_event: DataFrame, work_order: DataFrame) -> DataFrame:
+    """Per technician and month of closing: closed orders they first accepted, how many of those needed
+    at most one dispatch (a first-time fix), and the share.
+
+    The technician of an order is the one on its earliest acceptance naming a technician (ties by
+    ``event_id``).  Dispatches are counted by distinct ``event_id``, so re-sent copies count once.  Both
+    the per-order summary and the closed orders are keyed by work order, so they join on one partitioning;
+    a technician holding many orders is combined map-side in the final aggregate.
+    """
+    per_order = (process_event.where(F.col("step").isin("dispatched", "accepted"))
+                 .groupBy("work_order_id")
+                 .agg(F.count_distinct(F.when(F.col("step") == "dispatched", F.col("event_id"))).alias("_dispatches"),
+                      F.min(F.when((F.col("step") == "accepted") & F.col("operator_id").isNotNull(),
+                                   F.struct("ts", "event_id", "operator_id"))).alias("_first"))
+                 .where(F.col("_first").isNotNull()))
+    closed = (work_order.where((F.lower(F.trim(F.col("status"))) == "closed") & F.col("closed_at").isNotNull())
+              .select("work_order_id", month_start("closed_at").alias("month")))
+    return (closed.join(per_order, "work_order_id")
+            .groupBy(F.col("_first.operator_id").alias("operator_id"), "month")
+            .agg(F.count(F.lit(1)).alias("closed_orders"),
+                 F.count(F.when(F.col("_dispatches") <= 1, 1)).alias("first_time_fixes"))
+            .withColumn("first_time_fix_rate", F.col("first_time_fixes") / F.col("closed_orders")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mendspark.functions.text import ASCII_FORMS, FULL_WIDTH_FORMS
 from mendspark.operators import master as ops
+from mendspark.operators import materials
 from mendspark.session import new_run_dir
 from mendspark.sources.price_sheet import parse_price_sheet
 from mendspark.sources.storage import publish_partitions, read_written, write_table
@@ -173,6 +174,12 @@ def price_lookup_material_lines(spark: SparkSession, base_dir: str) -> DataFrame
     return ops.price_lookup(t.material_line, ops.price_master_init(t.price_rev))
 
 
+def price_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and item: material lines of open work orders with no price in force on the needed date."""
+    t = Tables(spark, base_dir)
+    return materials.price_gap_report(t.material_line, t.work_order, ops.price_master_init(t.price_rev))
+
+
 def work_order_material_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Material cost per work order from priced lines, with unpriced line counts."""
     return ops.work_order_material_cost(price_lookup_material_lines(spark, base_dir))
@@ -295,6 +302,19 @@ FROM material_line l LEFT JOIN ({_PRICE_PERIODS}) p
   ON l.item_id = p.item_id AND p.valid_from <= l.needed_on AND (p.valid_to IS NULL OR l.needed_on < p.valid_to)
 """
 
+PRICE_GAP_REPORT_SQL = f"""
+WITH p AS ({_PRICE_PERIODS}),
+l AS (SELECT m.work_order_id, m.item_id, m.quantity, m.needed_on, w.company_id
+      FROM material_line m JOIN work_order w ON m.work_order_id = w.work_order_id
+      WHERE lower(trim(w.status)) = 'open')
+SELECT company_id, item_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(count(DISTINCT work_order_id) AS BIGINT) AS work_orders, min(needed_on) AS earliest_needed_on
+FROM l
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.item_id = l.item_id AND p.valid_from <= l.needed_on
+                                    AND (p.valid_to IS NULL OR l.needed_on < p.valid_to))
+GROUP BY company_id, item_id
+"""
+
 WORK_ORDER_MATERIAL_COST_SQL = f"""
 SELECT work_order_id, CAST(count(*) AS BIGINT) AS lines, CAST(count(unit_price) AS BIGINT) AS priced_lines,
        CAST(count(*) - count(unit_price) AS BIGINT) AS unpriced_lines,

@@ -52,6 +52,12 @@ def top_technicians_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return svc.top_technicians_monthly(t.process_event, t.work_order)
 
 
+def technician_first_time_fix_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per technician and month: closed orders first accepted by them and the share fixed on one dispatch."""
+    t = Tables(spark, base_dir)
+    return svc.first_time_fix_rate(t.process_event, t.work_order)
+
+
 def warehouse_preparation_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily material preparation per warehouse."""
     return svc.warehouse_preparation_load(Tables(spark, base_dir).process_event)
@@ -258,6 +264,24 @@ SELECT company_id, month, CAST(rank AS INTEGER) AS rank, operator_id, CAST(accep
 FROM r WHERE rank <= 3
 """
 
+TECHNICIAN_FIRST_TIME_FIX_RATE_SQL = f"""
+WITH e AS (SELECT * FROM {_EVENTS} x),
+f AS (SELECT work_order_id, operator_id
+      FROM (SELECT work_order_id, operator_id,
+                   row_number() OVER (PARTITION BY work_order_id ORDER BY ts, event_id) AS r
+            FROM e WHERE step = 'accepted' AND operator_id IS NOT NULL) a
+      WHERE r = 1),
+d AS (SELECT work_order_id, count(*) AS dispatches FROM e WHERE step = 'dispatched' GROUP BY work_order_id),
+c AS (SELECT f.operator_id, CAST(date_trunc('month', w.closed_at) AS DATE) AS month, coalesce(d.dispatches, 0) AS n
+      FROM work_order w JOIN f ON w.work_order_id = f.work_order_id
+      LEFT JOIN d ON w.work_order_id = d.work_order_id
+      WHERE lower(trim(w.status)) = 'closed' AND w.closed_at IS NOT NULL)
+SELECT operator_id, month, CAST(count(*) AS BIGINT) AS closed_orders,
+       CAST(count(*) FILTER (WHERE n <= 1) AS BIGINT) AS first_time_fixes,
+       count(*) FILTER (WHERE n <= 1) / count(*) AS first_time_fix_rate
+FROM c GROUP BY operator_id, month
+"""
+
 WAREHOUSE_PREPARATION_LOAD_SQL = f"""
 SELECT warehouse_code, CAST(ts AS DATE) AS prep_date, CAST(count(*) AS BIGINT) AS prepared_events,
        CAST(count(DISTINCT work_order_id) AS BIGINT) AS work_orders

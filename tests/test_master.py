@@ -25,6 +25,7 @@ CASES = [
     (plans.price_snapshot_at, plans.PRICE_SNAPSHOT_AT_SQL),
     (plans.price_lookup_material_lines, plans.PRICE_LOOKUP_MATERIAL_LINES_SQL),
     (plans.work_order_material_cost, plans.WORK_ORDER_MATERIAL_COST_SQL),
+    (plans.price_gap_report, plans.PRICE_GAP_REPORT_SQL),
     (plans.supplier_item_coverage, plans.SUPPLIER_ITEM_COVERAGE_SQL),
     (plans.customer_history, plans.CUSTOMER_HISTORY_SQL),
     (plans.customer_apply_changes, plans.CUSTOMER_APPLY_CHANGES_SQL),

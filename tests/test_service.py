@@ -14,7 +14,8 @@ from mendspark.sources.tables import SCHEMAS
 from tests.conftest import assert_matches_sql
 
 NAMES = ["dispatch_acceptance", "work_order_readiness", "late_event_report", "technician_daily_workload",
-         "technician_sessions", "top_technicians_monthly", "warehouse_preparation_load", "dispatch_rejection_rate",
+         "technician_sessions", "top_technicians_monthly", "technician_first_time_fix_rate",
+         "warehouse_preparation_load", "dispatch_rejection_rate",
          "material_pick_list", "unprepared_material_by_warehouse", "item_monthly_demand", "item_co_usage",
          "heavy_hitter_items", "open_work_order_aging", "work_order_funnel_monthly", "turnaround_by_priority",
          "repeat_repair_customers", "distinct_customers_monthly", "acceptance_wait_percentiles",
@@ -191,3 +192,43 @@ def test_category_model_beats_baseline(spark, sf001):
     assert acc >= 0.7 and acc >= baseline + 0.3
     unlabelled = truth.where("category IS NULL").count()
     assert len(rows) == unlabelled + len(hold)
+
+
+def _orders(spark, rows):
+    return spark.createDataFrame(
+        [(w, f"R{w}", 1, 1, 9, "P1", status, "x", T0, T0, closed) for w, status, closed in rows], SCHEMAS["work_order"])
+
+
+def test_first_time_fix_counts_resent_dispatches_once(spark):
+    closed = T0 + dt.timedelta(days=3)
+    ev = _events(spark, [
+        # order 5: one dispatch re-sent twice, then accepted by technician 7 -> a first-time fix
+        (1, 5, "dispatched", T0, T0, 1, None), (1, 5, "dispatched", T0, T0, 1, None),
+        (2, 5, "accepted", T0 + dt.timedelta(hours=1), T0, 7, None),
+        # order 6: two dispatches; the first acceptance without a technician is passed over
+        (3, 6, "dispatched", T0, T0, 1, None), (4, 6, "dispatched", T0 + dt.timedelta(hours=2), T0, 1, None),
+        (5, 6, "accepted", T0 + dt.timedelta(hours=1), T0, None, None),
+        (6, 6, "accepted", T0 + dt.timedelta(hours=3), T0, 7, None),
+        # order 8 is still open; order 9 closed but never accepted
+        (7, 8, "accepted", T0, T0, 7, None), (8, 9, "dispatched", T0, T0, 1, None)])
+    wo = _orders(spark, [(5, "closed", closed), (6, "Closed ", closed), (8, "open", None), (9, "closed", closed)])
+    (row,) = svc.first_time_fix_rate(ev, wo).collect()
+    assert (row.operator_id, row.month, row.closed_orders, row.first_time_fixes, row.first_time_fix_rate) == \
+        (7, dt.date(2022, 3, 1), 2, 1, 0.5)
+
+
+def test_price_gap_edges(spark):
+    from mendspark.operators import materials
+    periods = spark.createDataFrame(
+        [(100, dt.date(2022, 2, 1), dt.date(2022, 3, 1), None), (100, dt.date(2022, 3, 1), None, None)],
+        "item_id long, valid_from date, valid_to date, unit_price decimal(18,2)")
+    lines = spark.createDataFrame(
+        [(5, 1, 100, 2, "EA", dt.date(2022, 1, 31), False, "W"),   # before the first period: a gap
+         (5, 2, 100, 3, "EA", dt.date(2022, 3, 1), True, "W"),     # starts the second period: priced
+         (5, 3, 200, 4, "EA", dt.date(2022, 3, 1), None, "W"),     # item without periods: a gap
+         (6, 1, 200, 5, "EA", dt.date(2022, 3, 1), False, "W")],   # order 6 is closed: ignored
+        SCHEMAS["material_line"])
+    wo = _orders(spark, [(5, " Open", None), (6, "closed", T0)])
+    got = {(r.item_id, r.lines, r.quantity, r.work_orders, r.earliest_needed_on)
+           for r in materials.price_gap_report(lines, wo, periods).collect()}
+    assert got == {(100, 1, 2, 1, dt.date(2022, 1, 31)), (200, 1, 4, 1, dt.date(2022, 3, 1))}
