@@ -65,18 +65,22 @@ def dangling_references(child: DataFrame, child_column: str, parent: DataFrame,
                         reference: str) -> DataFrame:
     """One row for a reference: non-NULL child values, those pointing to nothing, and distinct such keys.
 
-    The parent's values are made distinct before the join, so a parent value listed many times matches
-    once; NULL child values are never orphans.
+    Child rows are first counted per distinct value (a partial aggregate, so a value held by a third of
+    the child rows is one row per input partition before the shuffle), and only those distinct values
+    meet the distinct parent values.  Both sides are then hash-partitioned by the value, so the join
+    needs no further shuffle.  NULL child values are never orphans.
     """
-    values = child.select(F.col(child_column).alias("_v")).where(F.col("_v").isNotNull())
+    values = (child.select(F.col(child_column).alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
     parents = parent.select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     flagged = values.join(parents.withColumn("_hit", F.lit(True)), "_v", "left")
     orphan = F.col("_hit").isNull()
     return flagged.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count(F.when(orphan, 1)).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("_v"))).alias("orphan_keys"),
-    ).select(F.lit(reference).alias("reference"), "child_rows", "orphan_rows", "orphan_keys")
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphan_rows"),
+        F.count(F.when(orphan, 1)).alias("orphan_keys"),
+    ).select(F.lit(reference).alias("reference"), F.col("child_rows").cast("bigint").alias("child_rows"),
+             F.col("orphan_rows").cast("bigint").alias("orphan_rows"), "orphan_keys")
 
 
 def referential_integrity(references: list[tuple[DataFrame, str, str, DataFrame, str, str]]) -> DataFrame:
