@@ -39,9 +39,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def publish_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions of ``path`` stay untouched.
 
-    Writing the same batch twice leaves the same folder (dynamic partition overwrite).
+    Writing the same batch twice leaves the same folder (dynamic partition overwrite).  Rows are first
+    rebalanced by the partition columns, so each output partition is written by a few tasks instead of
+    every task writing a small file into every partition; adaptive execution splits a partition that
+    holds a large share of the rows over several tasks and merges small ones.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
