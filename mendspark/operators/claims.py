@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendspark.functions.time import month_start
+from mendspark.functions.time import month_start, whole_seconds
 
 MONEY = "decimal(18,2)"
 
@@ -123,3 +123,25 @@ def reimbursement_rollup(claim: DataFrame, work_order: DataFrame) -> DataFrame:
                  F.sum("n").cast("bigint").alias("claims"),
                  F.sum("amount").cast(MONEY).alias("total"))
             .select("currency", "company_id", "month", "level", "claims", "total"))
+
+
+def claim_timeliness_monthly(work_order: DataFrame, claim: DataFrame, within_days: int = 30) -> DataFrame:
+    """How soon reimbursement follows the repair, per company and month of closing.
+
+    Over closed orders (status ``closed`` after trimming and lower-casing, with a closing time): how many
+    were closed, how many have a claim, how many had their first claim at most ``within_days`` days after
+    closing, how many were claimed before they were closed, and the mean hours from closing to the first
+    claim (negative when claimed early).  Claims are reduced to one first-claim time per order with a
+    partial aggregate before they meet the orders, so an order with many claims or copies is one row.
+    """
+    first = claim.groupBy("work_order_id").agg(F.min("claimed_at").alias("_first"))
+    closed = (work_order.where((F.lower(F.trim(F.col("status"))) == "closed") & F.col("closed_at").isNotNull())
+              .select("work_order_id", "company_id", "closed_at"))
+    joined = closed.join(first, "work_order_id", "left")
+    lag = whole_seconds(F.col("closed_at"), F.col("_first"))
+    return (joined.groupBy("company_id", month_start("closed_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("closed_orders"),
+                 F.count("_first").alias("claimed_orders"),
+                 F.count(F.when(lag <= within_days * 86_400, 1)).alias("claimed_within"),
+                 F.count(F.when(lag < 0, 1)).alias("claimed_before_close"),
+                 (F.avg(lag) / 3600).alias("avg_hours_to_first_claim")))

@@ -35,6 +35,12 @@ def reimbursement_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.reimbursement_rollup(t.claim, t.work_order)
 
 
+def claim_timeliness_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company and month of closing: closed orders and how soon their first claim followed."""
+    t = Tables(spark, base_dir)
+    return ops.claim_timeliness_monthly(t.work_order, t.claim)
+
+
 REIMBURSEMENT_AUDIT_SQL = """
 WITH c AS (SELECT DISTINCT ON (claim_id) * FROM claim),
 per_order AS (SELECT work_order_id, count(*) AS claims, sum(amount) AS total FROM c GROUP BY work_order_id)
@@ -80,3 +86,17 @@ SELECT currency, company_id, month, CAST(GROUPING(currency, company_id, month) A
        CAST(count(*) AS BIGINT) AS claims, CAST(sum(amount) AS DECIMAL(18, 2)) AS total
 FROM j GROUP BY ROLLUP (currency, company_id, month)
 """
+
+CLAIM_TIMELINESS_MONTHLY_SQL = """
+WITH f AS (SELECT work_order_id, min(claimed_at) AS first_at FROM claim GROUP BY work_order_id),
+c AS (SELECT w.company_id, CAST(date_trunc('month', w.closed_at) AS DATE) AS month, f.first_at,
+             floor((epoch_us(f.first_at) - epoch_us(w.closed_at)) / 1000000) AS lag
+      FROM work_order w LEFT JOIN f ON w.work_order_id = f.work_order_id
+      WHERE lower(trim(w.status)) = 'closed' AND w.closed_at IS NOT NULL)
+SELECT company_id, month, CAST(count(*) AS BIGINT) AS closed_orders,
+       CAST(count(first_at) AS BIGINT) AS claimed_orders,
+       CAST(count(*) FILTER (WHERE lag <= 30 * 86400) AS BIGINT) AS claimed_within,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS claimed_before_close,
+       avg(lag) / 3600 AS avg_hours_to_first_claim
+FROM c GROUP BY company_id, month
+"""
