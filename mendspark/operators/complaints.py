@@ -88,3 +88,26 @@ def unmatched_complaint_actions(action: DataFrame, complaint: DataFrame) -> Data
               .when(F.col("_first").isNull() | (F.col("_first") > F.col("acted_at")), "no_prior_complaint"))
     return (j.select("action_id", "customer_id", "acted_at", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def complaint_staff_monthly(action: DataFrame) -> DataFrame:
+    """Complaint-handling workload per staff member and month of acting.
+
+    ``actions`` counts the staff member's actions, ``complaints`` the distinct complaints they acted on
+    (actions naming no complaint count as actions only), and ``first_responses`` the actions that were
+    the first on their complaint (earliest ``acted_at``, ties by ``action_id``).  The first action per
+    complaint is a ``min`` over a struct with a map-side partial step, and both summaries are keyed by
+    (staff, month), so a complaint or staff member with very many actions is combined before the shuffle.
+    """
+    per_month = (action.groupBy("staff_id", month_start("acted_at").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("actions"), F.count_distinct("complaint_id").alias("complaints")))
+    firsts = (action.where(F.col("complaint_id").isNotNull() & F.col("acted_at").isNotNull())
+              .groupBy("complaint_id")
+              .agg(F.min(F.struct("acted_at", "action_id", "staff_id")).alias("_first"))
+              .groupBy(F.col("_first.staff_id").alias("staff_id"), month_start("_first.acted_at").alias("month"))
+              .agg(F.count(F.lit(1)).alias("first_responses"))
+              .select(F.col("staff_id").alias("_staff"), F.col("month").alias("_month"), "first_responses"))
+    same_key = per_month["staff_id"].eqNullSafe(firsts["_staff"]) & per_month["month"].eqNullSafe(firsts["_month"])
+    return (per_month.join(firsts, same_key, "left")
+            .select("staff_id", "month", "actions", "complaints",
+                    F.coalesce(F.col("first_responses"), F.lit(0)).cast("bigint").alias("first_responses")))

@@ -185,6 +185,11 @@ def unmatched_complaint_actions(spark: SparkSession, base_dir: str) -> DataFrame
     return comp.unmatched_complaint_actions(t.complaint_action, t.complaint)
 
 
+def complaint_staff_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per staff member and month: complaint actions, complaints handled and first responses given."""
+    return comp.complaint_staff_monthly(Tables(spark, base_dir).complaint_action)
+
+
 def complaint_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most common words per complaint category."""
     return text.keyword_counts(Tables(spark, base_dir).complaint)
@@ -523,3 +528,16 @@ c AS (SELECT category, word, count(*) AS complaints FROM w WHERE length(word) >=
 r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY complaints DESC, word) AS rank FROM c)
 SELECT category, CAST(rank AS INTEGER) AS rank, word, CAST(complaints AS BIGINT) AS complaints FROM r WHERE rank <= 10
 """
+
+COMPLAINT_STAFF_MONTHLY_SQL = """
+WITH m AS (SELECT staff_id, CAST(date_trunc('month', acted_at) AS DATE) AS month, count(*) AS actions,
+                  count(DISTINCT complaint_id) AS complaints
+           FROM complaint_action GROUP BY ALL),
+f AS (SELECT staff_id, CAST(date_trunc('month', acted_at) AS DATE) AS month, count(*) AS first_responses
+      FROM (SELECT *, row_number() OVER (PARTITION BY complaint_id ORDER BY acted_at, action_id) AS r
+            FROM complaint_action WHERE complaint_id IS NOT NULL AND acted_at IS NOT NULL) x
+      WHERE r = 1 GROUP BY ALL)
+SELECT m.staff_id, m.month, CAST(m.actions AS BIGINT) AS actions, CAST(m.complaints AS BIGINT) AS complaints,
+       CAST(coalesce(f.first_responses, 0) AS BIGINT) AS first_responses
+FROM m LEFT JOIN f ON m.staff_id IS NOT DISTINCT FROM f.staff_id AND m.month IS NOT DISTINCT FROM f.month
+"""

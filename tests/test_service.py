@@ -21,7 +21,7 @@ NAMES = ["dispatch_acceptance", "work_order_readiness", "late_event_report", "te
          "repeat_repair_customers", "distinct_customers_monthly", "acceptance_wait_percentiles",
          "work_order_status_snapshot", "customer_service_profile", "company_daily_kpi",
          "complaint_rate_by_company", "claim_vs_material_cost", "complaint_followup", "complaint_backlog",
-         "complaint_sla_monthly", "repeat_complaint_customers", "unmatched_complaint_actions",
+         "complaint_sla_monthly", "repeat_complaint_customers", "unmatched_complaint_actions", "complaint_staff_monthly",
          "complaint_keyword_counts"]
 
 
@@ -232,3 +232,18 @@ def test_price_gap_edges(spark):
     got = {(r.item_id, r.lines, r.quantity, r.work_orders, r.earliest_needed_on)
            for r in materials.price_gap_report(lines, wo, periods).collect()}
     assert got == {(100, 1, 2, 1, dt.date(2022, 1, 31)), (200, 1, 4, 1, dt.date(2022, 3, 1))}
+
+
+def test_complaint_staff_monthly_first_responses(spark):
+    t0 = dt.datetime(2022, 3, 31, 23, 0)
+    actions = spark.createDataFrame([
+        (1, 100, 7, "call", t0, 1, None),                              # first on complaint 100
+        (2, 100, 7, "visit", t0, 2, None),                             # same time, larger id: not first
+        (3, 100, 7, "call", t0 + dt.timedelta(hours=2), 1, None),      # April, not first
+        (4, 200, 8, "call", t0 + dt.timedelta(hours=3), 2, None),      # first on complaint 200, April
+        (5, None, 9, "note", t0, 2, None),                             # names no complaint
+    ], SCHEMAS["complaint_action"])
+    rows = {(r.staff_id, r.month): (r.actions, r.complaints, r.first_responses)
+            for r in comp.complaint_staff_monthly(actions).collect()}
+    assert rows == {(1, dt.date(2022, 3, 1)): (1, 1, 1), (2, dt.date(2022, 3, 1)): (2, 1, 0),
+                    (1, dt.date(2022, 4, 1)): (1, 1, 0), (2, dt.date(2022, 4, 1)): (1, 1, 1)}
