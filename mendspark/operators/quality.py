@@ -61,36 +61,57 @@ def master_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def dangling_references(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str,
-                        reference: str) -> DataFrame:
-    """One row for a reference: non-NULL child values, those pointing to nothing, and distinct such keys.
-
-    Child rows are first counted per distinct value (a partial aggregate, so a value held by a third of
-    the child rows is one row per input partition before the shuffle), and only those distinct values
-    meet the distinct parent values.  Both sides are then hash-partitioned by the value, so the join
-    needs no further shuffle.  NULL child values are never orphans.
-    """
-    values = (child.select(F.col(child_column).alias("_v")).where(F.col("_v").isNotNull())
-              .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
-    parents = parent.select(F.col(parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    flagged = values.join(parents.withColumn("_hit", F.lit(True)), "_v", "left")
-    orphan = F.col("_hit").isNull()
-    return flagged.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphan_rows"),
-        F.count(F.when(orphan, 1)).alias("orphan_keys"),
-    ).select(F.lit(reference).alias("reference"), F.col("child_rows").cast("bigint").alias("child_rows"),
-             F.col("orphan_rows").cast("bigint").alias("orphan_rows"), "orphan_keys")
+def referential_integrity(references: list[tuple[DataFrame, str, str, DataFrame, str, str]]) -> DataFrame:
+    """Dangling-reference counts for each ``(child, child_table, child_col, parent, parent_table, parent_col)``.
 
+    One row per reference: non-NULL child values, the rows among them pointing to nothing, and the
+    distinct such values.  NULL child values are never orphans.  Key columns are compared as ``bigint``.
 
-def referential_integrity(references: list[tuple[DataFrame, str, str, DataFrame, str, str]]) -> DataFrame:
-    """Dangling-reference counts for each ``(child, child_table, child_col, parent, parent_table, parent_col)``."""
-    frames = [dangling_references(child, ccol, parent, pcol, f"{ctab}.{ccol} -> {ptab}.{pcol}")
-              for child, ctab, ccol, parent, ptab, pcol in references]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    All references are checked in one plan.  Each child DataFrame is read once and unpivoted to
+    ``(reference, parent key, value)``, and child rows are counted per distinct value with a partial
+    aggregate, so a value held by a third of the child rows is one row per input partition before the
+    shuffle.  Each parent key is read once however many references point to it.  The distinct child
+    values then meet the distinct parent values in a single join on ``(parent key, value)``, where both
+    sides hold each value at most once per reference.
+    """
+    children: dict[int, tuple[DataFrame, list[tuple[str, str, str]]]] = {}
+    parents: dict[str, tuple[DataFrame, str]] = {}
+    names = []
+    for child, ctab, ccol, parent, ptab, pcol in references:
+        name, pkey = f"{ctab}.{ccol} -> {ptab}.{pcol}", f"{ptab}.{pcol}"
+        names.append(name)
+        children.setdefault(id(child), (child, []))[1].append((name, pkey, ccol))
+        parents.setdefault(pkey, (parent, pcol))
+
+    values = None
+    for child, refs in children.values():
+        cells = F.array(*[F.struct(F.lit(name).alias("_ref"), F.lit(pkey).alias("_p"),
+                                   F.col(ccol).cast("bigint").alias("_v")) for name, pkey, ccol in refs])
+        part = child.select(F.inline(cells))
+        values = part if values is None else values.unionByName(part)
+    counted = (values.where(F.col("_v").isNotNull())
+               .groupBy("_ref", "_p", "_v").agg(F.count(F.lit(1)).alias("_n")))
+
+    keys = None
+    for pkey, (parent, pcol) in parents.items():
+        part = parent.select(F.lit(pkey).alias("_p"), F.col(pcol).cast("bigint").alias("_v"))
+        keys = part if keys is None else keys.unionByName(part)
+    keys = keys.where(F.col("_v").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+
+    orphan = F.col("_hit").isNull()
+    per_ref = (counted.join(keys, ["_p", "_v"], "left")
+               .groupBy("_ref")
+               .agg(F.sum("_n").alias("_rows"), F.sum(F.when(orphan, F.col("_n"))).alias("_orphan_rows"),
+                    F.count(F.when(orphan, 1)).alias("_orphan_keys")))
+    # One row per reference named in the call (a list fixed by the caller), so references whose child
+    # has no values still report zeros.
+    spark = references[0][0].sparkSession
+    listed = F.broadcast(spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "_ref string"))
+    return (listed.join(per_ref, "_ref", "left")
+            .select(F.col("_ref").alias("reference"),
+                    F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("child_rows"),
+                    F.coalesce(F.col("_orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                    F.coalesce(F.col("_orphan_keys"), F.lit(0)).cast("bigint").alias("orphan_keys")))
 
 
 def target_fit_check(df: DataFrame, key: str, ranges: dict[str, tuple[int, int]],

@@ -27,19 +27,21 @@ def master_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose references point to nothing, for every reference between the raw tables."""
     t = Tables(spark, base_dir)
-    wo, company = t.work_order, t.company
+    # Each table is bound once, so the check reads it once as a child and once as a parent.
+    wo, company, customers, suppliers = t.work_order, t.company, t.customer_rev, t.supplier_rev
+    items, lines, complaints = t.item_rev, t.material_line, t.complaint
     return quality.referential_integrity([
-        (wo, "work_order", "customer_id", t.customer_rev, "customer_rev", "customer_id"),
+        (wo, "work_order", "customer_id", customers, "customer_rev", "customer_id"),
         (wo, "work_order", "company_id", company, "company", "company_id"),
-        (t.customer_rev, "customer_rev", "company_id", company, "company", "company_id"),
-        (t.supplier_rev, "supplier_rev", "company_id", company, "company", "company_id"),
-        (t.item_rev, "item_rev", "supplier_id", t.supplier_rev, "supplier_rev", "supplier_id"),
-        (t.material_line, "material_line", "item_id", t.item_rev, "item_rev", "item_id"),
-        (t.material_line, "material_line", "work_order_id", wo, "work_order", "work_order_id"),
+        (customers, "customer_rev", "company_id", company, "company", "company_id"),
+        (suppliers, "supplier_rev", "company_id", company, "company", "company_id"),
+        (items, "item_rev", "supplier_id", suppliers, "supplier_rev", "supplier_id"),
+        (lines, "material_line", "item_id", items, "item_rev", "item_id"),
+        (lines, "material_line", "work_order_id", wo, "work_order", "work_order_id"),
         (t.process_event, "process_event", "work_order_id", wo, "work_order", "work_order_id"),
         (t.claim, "claim", "work_order_id", wo, "work_order", "work_order_id"),
-        (t.complaint, "complaint", "work_order_id", wo, "work_order", "work_order_id"),
-        (t.complaint_action, "complaint_action", "complaint_id", t.complaint, "complaint", "complaint_id"),
+        (complaints, "complaint", "work_order_id", wo, "work_order", "work_order_id"),
+        (t.complaint_action, "complaint_action", "complaint_id", complaints, "complaint", "complaint_id"),
     ])
 
 

@@ -145,3 +145,19 @@ def test_column_profile_distinct_counts_follow_value_equality(spark):
     want = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
     nulls = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in df.columns]).first().asDict()
     assert got == {c: (6, nulls[c], want[c]) for c in df.columns}
+
+
+def test_referential_integrity_counts_each_reference(spark):
+    parent = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id bigint")
+    other = spark.createDataFrame([(10,)], "code int")
+    child = spark.createDataFrame(
+        [(1, 10), (1, 10), (3, 11), (3, None), (None, None), (4, 11)] + [(2, 10)] * 50,
+        "pid bigint, code int")
+    empty = spark.createDataFrame([(None,)], "pid bigint")
+    rows = {r.reference: (r.child_rows, r.orphan_rows, r.orphan_keys)
+            for r in quality.referential_integrity([
+                (child, "c", "pid", parent, "p", "id"),
+                (child, "c", "code", other, "o", "code"),
+                (empty, "e", "pid", parent, "p", "id"),
+            ]).collect()}
+    assert rows == {"c.pid -> p.id": (55, 3, 2), "c.code -> o.code": (54, 2, 1), "e.pid -> p.id": (0, 0, 0)}
