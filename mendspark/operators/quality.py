@@ -19,15 +19,8 @@ def _as_distinct_text(c: str, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column of ``df``: rows, NULLs, distinct non-NULL values, minimum and maximum as text.
-
-    Counts, minimum and maximum come from one aggregation without grouping keys (a single pass that
-    ships only one partial row per partition); minimum and maximum compare values in the column's own
-    type (text by code point) and are only then written as text.  Distinct counts unpivot the table to
-    ``(column, value)`` and count the groups of a hash aggregation whose partial step runs before the
-    shuffle, so a value repeated in a third of the rows is combined map-side.
-    """
+def _totals(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, NULLs, minimum and maximum as text, from one aggregation without grouping keys."""
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in cols:
@@ -38,27 +31,47 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
                  (F.col("_rows") - F.col(f"{c}__n")).alias("null_count"),
                  F.col(f"{c}__lo").alias("min_value"), F.col(f"{c}__hi").alias("max_value"))
         for i, c in enumerate(cols)])
-    totals = df.agg(*aggs).select(F.col("_rows").alias("row_count"), F.inline(per_column))
+    return (df.agg(*aggs)
+            .select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(per_column)))
 
+
+def _value_cells(df: DataFrame, table_name: str) -> DataFrame:
+    """``(table_name, _c, _v)``: every non-NULL value of every column, as text equal exactly when
+    ``count(DISTINCT)`` would count the two values as one."""
     types = {f.name: f.dataType for f in df.schema.fields}
     values = F.array(*[F.struct(F.lit(i).alias("_c"), _as_distinct_text(c, types[c]).alias("_v"))
-                       for i, c in enumerate(cols)])
-    distinct = (df.select(F.inline(values)).where(F.col("_v").isNotNull())
-                .select("_c", "_v").distinct()
-                .groupBy("_c").agg(F.count(F.lit(1)).alias("distinct_count")))
-    return (totals.join(distinct, "_c", "left")
-            .select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
+                       for i, c in enumerate(df.columns)])
+    return (df.select(F.inline(values)).where(F.col("_v").isNotNull())
+            .select(F.lit(table_name).alias("table_name"), "_c", "_v"))
+
+
+def master_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Column profiles of several tables, one row per table and column: rows, NULLs, distinct non-NULL
+    values, minimum and maximum as text.
+
+    Counts, minimum and maximum come from one aggregation without grouping keys per table (a single pass
+    that ships only one partial row per partition); minimum and maximum compare values in the column's
+    own type (text by code point) and are only then written as text.  Distinct counts unpivot every table
+    to ``(table, column, value)`` and count the groups of one hash aggregation over all tables, whose
+    partial step runs before the shuffle, so a value repeated in a third of the rows is combined map-side.
+    """
+    totals = None
+    cells = None
+    for name, df in tables.items():
+        t, v = _totals(df, name), _value_cells(df, name)
+        totals = t if totals is None else totals.unionByName(t)
+        cells = v if cells is None else cells.unionByName(v)
+    distinct = (cells.distinct()
+                .groupBy("table_name", "_c").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (totals.join(distinct, ["table_name", "_c"], "left")
+            .select("table_name", "column_name", "row_count", "null_count",
                     F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
                     "min_value", "max_value"))
 
 
-def master_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Column profiles of several tables, one row per table and column."""
-    frames = [column_profile(df, name) for name, df in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """The profile of one table's columns (see :func:`master_profile`)."""
+    return master_profile({table_name: df})
 
 
 def referential_integrity(references: list[tuple[DataFrame, str, str, DataFrame, str, str]]) -> DataFrame:
