@@ -41,3 +41,10 @@ def test_lookup_reads_only_the_columns_it_needs(spark, sf0001):
     line_scan = next(part for part in plan.split("Scan parquet")[1:] if "work_order_id" in part.split("ReadSchema")[1])
     read_schema = line_scan.split("ReadSchema: ")[1].split("\n")[0]
     assert "warehouse_code" not in read_schema and "uom" not in read_schema
+
+
+def test_reference_check_reads_each_child_once_and_joins_once(spark, sf0001):
+    plan = _plan(quality.referential_integrity_report(spark, sf0001))
+    joins = sum(plan.count(kind) for kind in ("SortMergeJoin", "ShuffledHashJoin", "BroadcastHashJoin"))
+    assert joins == 2  # child values to parent keys, then to the list of references
+    assert plan.count("material_line.parquet") == 1  # two references, one scan
