@@ -42,30 +42,36 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-class ChunkEncoder:
+class ChunkEncoder(dict):
     """Token ids of texts as little-endian 32-bit integers, remembering the chunks between white space.
 
     ``ranks`` is a file of base64 tokens and their ids.  Encoding a chunk once and looking it up afterwards gives the
-    ids of encoding whole texts, several times faster.  Texts hold no special tokens: their strings are plain text.
+    ids of encoding whole texts, several times faster.  The strings of ``special`` tokens stand for these tokens.
     """
 
-    def __init__(self, ranks: str, remember: int = 1_000_000):
+    def __init__(self, ranks: str, special: dict[str, int] | None = None, remember: int = 1_000_000):
         import tiktoken
         with open(ranks, "rb") as lines:
             ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={}).encode_ordinary
-        self.remember, self.known = remember, {}
+        self.special, self.remember = special or {}, remember
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=self.special)
+
+    def __missing__(self, chunk: str) -> bytes:
+        if any(token in chunk for token in self.special):
+            ids = self.encoding.encode(chunk, allowed_special="all")
+        else:
+            ids = self.encoding.encode_ordinary(chunk)
+        found = self[chunk] = array("I", ids).tobytes()
+        return found
 
     def __call__(self, text: str) -> bytes:
-        chunks = _CHUNKS.findall(text)
-        if len(self.known) > self.remember:
-            self.known = {}
-        for chunk in set(chunks).difference(self.known):
-            self.known[chunk] = array("I", self.encode(chunk)).tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+        if len(self) > self.remember:
+            self.clear()
+        return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
 
 
-def tokenized_pieces(documents: DataFrame, ranks: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def tokenized_pieces(documents: DataFrame, ranks: str, special: dict[str, int] | None = None,
+                     capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's ids and ``end_id``, cut only if too long.
 
     Of a document that is cut, the first piece takes the remainder and all others are full.
@@ -73,7 +79,7 @@ def tokenized_pieces(documents: DataFrame, ranks: str, capacity: int = CAPACITY,
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = ChunkEncoder(ranks)
+        encode = ChunkEncoder(ranks, special)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], map(encode, batch["text"])):
@@ -194,7 +200,8 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, large: int = LARGE, g
     return pd.DataFrame(runs, columns=["length", "first_rank", "last_rank", "sequence", "offset"])
 
 
-def pack(documents: DataFrame, ranks: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, ranks: str, special: dict[str, int] | None = None,
+         capacity: int = CAPACITY) -> DataFrame:
     """Tokenize and pack ``documents``: one row per piece with its ``sequence_id`` and ``offset`` there.
 
     NULL and empty texts are documents of one token, ``end_id``.  Every row counts as a document of its own, repeated
@@ -202,7 +209,7 @@ def pack(documents: DataFrame, ranks: str, capacity: int = CAPACITY) -> DataFram
     """
     spark = documents.sparkSession
     shared_dir(spark)
-    pieces = (tokenized_pieces(documents, ranks, capacity)
+    pieces = (tokenized_pieces(documents, ranks, special, capacity)
               .withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int"))).checkpoint()
     # Ranks within a length: within one salt of it, after all pieces of the salts before.
     sizes = pieces.groupBy("length", "salt").agg(F.count(F.lit(1)).alias("n")).checkpoint()
