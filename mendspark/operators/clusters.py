@@ -4,7 +4,7 @@ Uses the alternating large-star / small-star rounds of Kiveris et al., "Connecte
 MapReduce and Beyond" (SoCC 2014): each round is a grouped minimum and a join over the edge list, and
 the number of rounds grows with the logarithm of the component size, not its diameter.  A hub linked to
 a third of all ids is handled by partial aggregation (the minimum) and a skew-split join, never by
-gathering its neighbours in one task.  The edge list is checkpointed to the shared checkpoint folder
+gathering its neighbours in one task.  The edge list is written to the shared folder
 every round so the lineage stays short and a lost executor only recomputes the last round.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendspark.session import shared_dir
+from mendspark.session import stored
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -52,12 +52,10 @@ def _is_star_forest(d: DataFrame) -> bool:
 def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 64) -> DataFrame:
     """``(id, cluster_id, cluster_size)`` for every id in ``links``; ``cluster_id`` is the smallest id
     reachable through any chain of links.  Ids linked only to themselves form no cluster."""
-    spark = links.sparkSession
-    shared_dir(spark)
-    d = _both_directions(links.select(F.col(a).alias("u"), F.col(b).alias("v"))).checkpoint()
+    d = stored(_both_directions(links.select(F.col(a).alias("u"), F.col(b).alias("v"))), "links")
     for _ in range(max_rounds):
-        d = _both_directions(_large_star(d)).checkpoint()
-        d = _both_directions(_small_star(d)).checkpoint()
+        d = stored(_both_directions(_large_star(d)), "links")
+        d = stored(_both_directions(_small_star(d)), "links")
         if _is_star_forest(d):
             break
     else:

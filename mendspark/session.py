@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the shared folder: ``<shared>/mendspark/<job>/<uuid>``."""
     return f"{shared_dir(spark)}/mendspark/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, for loops that build on their last round.
+
+    Unlike a checkpoint, the table has the size of its files.  Spark's estimate for a checkpointed join of a table with
+    itself is the square of that table's, which a few dozen rounds turn into numbers too long to multiply.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
