@@ -16,12 +16,12 @@ from mendspark.session import new_run_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, accepts."""
     model = quality_model.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_model.score(docs, model, "_score").where(F.col("_score") >= jobs.GOOD_SCORE).drop("_score")
+    return docs.where(quality_model.probability(spark, model, F.col("text")) >= jobs.GOOD_SCORE)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the lines whose template recurs in earlier ones; ``n_chars`` follows the text."""
-    cut = line_templates.drop_recurring_lines(docs).drop("n_dropped")
+    cut = line_templates.drop_recurring_lines(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -45,7 +45,7 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 def recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document how many lines and characters go because their template recurs in earlier documents."""
     documents = _table(spark, base_dir, "documents").select("doc_id", "text", F.length("text").alias("n_before"))
-    return line_templates.drop_recurring_lines(documents).select(
+    return line_templates.drop_recurring_lines(documents, count_as="n_dropped").select(
         "doc_id", "n_dropped", "n_before", F.length("text").alias("n_after"), F.sha2("text", 256).alias("text_sha256"))
 
 
@@ -88,7 +88,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """A learned quality score for every document."""
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
     model = quality_model.fit(documents, _table(spark, base_dir, "labels"))
-    return quality_model.score(documents, model).select(
+    scored = documents.select("doc_id", quality_model.probability(spark, model, F.col("text")).alias("score"))
+    return scored.select(
         "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

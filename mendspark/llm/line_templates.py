@@ -62,8 +62,8 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
             .groupBy("doc").agg(F.collect_set("hash").alias("lines")))
 
 
-def drop_recurring_lines(documents: DataFrame) -> DataFrame:
-    """All columns of ``documents`` with recurring lines taken out of ``text``, and ``n_dropped``.
+def drop_recurring_lines(documents: DataFrame, count_as: str | None = None) -> DataFrame:
+    """``documents`` with recurring lines taken out of ``text``; ``count_as`` names a further column that counts them.
 
     Every row stays, also if no line of it does; its text is then empty.  NULL texts stay NULL.
     """
@@ -75,5 +75,5 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
         "row", F.when(F.col("lines").isNull(), F.struct(F.col("row.text").alias("text"), F.lit(0).alias("n_dropped")))
         .otherwise(let(left, lambda kept: F.struct(F.array_join(kept, "\n").alias("text"),
                                                    (F.size(all_lines) - F.size(kept)).alias("n_dropped")))).alias("cut"))
-    return cut.select(*(F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns),
-                      F.col("cut.n_dropped").alias("n_dropped"))
+    counted = [F.col("cut.n_dropped").alias(count_as)] if count_as else []
+    return cut.select(*(F.col("cut.text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns), *counted)

@@ -2,12 +2,12 @@
 
 Token weights live in a table with one row per occurring (source, language, topic) cell.  Each round scales the
 cells to the target shares of one marginal after the other until all hold.  A document's probability follows from
-its cell's weight.  Cells are many fewer than documents but not bounded, so the fitting is grouped sums and joins too.
+its cell's weight.  Cells are many fewer than documents but not bounded, so the fitting is sums over windows of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendspark.functions.joins import broadcast_if_small
@@ -25,7 +25,7 @@ TOLERANCE = 0.005
 TOPICS = (
     ("licensing", r"[Ll]icensed? under|GNU General Public|MIT License|[Aa]ll rights reserved"),
     ("contacts", r"@[A-Za-z0-9-]+\.[A-Za-z]|\+[0-9]+ \("),
-    ("configuration", r"[A-Za-z_]+ ?= ?[\"'][A-Za-z0-9]"),
+    ("configuration", r"[A-Za-z_] ?= ?[\"'][A-Za-z0-9]"),
     ("listings", r"( \| [^|\n]*){4}"),
 )
 
@@ -46,23 +46,21 @@ def rake(cells: DataFrame, marginals=MARGINALS, flatten: float = FLATTEN, max_ro
     or after ``max_rounds``; conflicting targets then hold as nearly as the last round left them.
     """
     shared_dir(cells.sparkSession)
-    targets = {}
-    for m in marginals:
-        sums = cells.groupBy(m).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("goal"))
-        targets[m] = sums.select(m, (F.col("goal") / sums.agg(F.sum("goal")).first()[0]).alias("share")).checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    tokens_of = {m: F.sum("tokens").over(Window.partitionBy(m)) for m in marginals}
+    goals = {m: cells.groupBy(m).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("g")).agg(F.sum("g")).first()[0] or 1
+             for m in marginals}
+    fitted = cells.select(*marginals, "tokens", F.col("tokens").cast("double").alias("weight"), *(
+        (F.pow(tokens_of[m], F.lit(flatten)) / goals[m] * total).alias(f"goal_{m}") for m in marginals)).checkpoint()
     for _ in range(max_rounds):
         off = F.lit(0.0)
         for m in marginals:
-            scale = (fitted.groupBy(m).agg(F.sum("weight").alias("now")).join(targets[m], m)
-                     .select(m, (F.col("share") * total / F.col("now")).alias(f"by_{m}")))
-            fitted = fitted.join(scale, m).withColumn("weight", F.col("weight") * F.col(f"by_{m}"))
+            fitted = fitted.withColumn(f"by_{m}", F.col(f"goal_{m}") / F.sum("weight").over(Window.partitionBy(m)))
+            fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"by_{m}"))
             off = F.greatest(off, F.abs(F.col(f"by_{m}") - 1))
-        fitted = fitted.select(*marginals, "tokens", "weight", off.alias("off")).checkpoint()
+        fitted = fitted.withColumn("off", off).drop(*(f"by_{m}" for m in marginals)).checkpoint()
         if (fitted.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
-        fitted = fitted.drop("off")
     return fitted.select(*marginals, "tokens", "weight")
 
 

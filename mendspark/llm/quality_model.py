@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendspark.llm.text import or_empty
@@ -128,13 +128,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qualit
     return QualityModel.train([(row["ids"], row["share"]) for row in rows], [row["quality"] for row in rows])
 
 
-def score(documents: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
-    """All columns of ``documents`` and the probability of good quality from ``text`` alone; NULL counts as empty."""
-    shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
+def probability(spark: SparkSession, model: QualityModel, text: Column) -> Column:
+    """The probability of good quality from ``text`` alone; NULL counts as empty."""
+    shared = spark.sparkContext.broadcast((model.weights, model.bias))
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([QualityModel(*shared.value).score(text) for text in texts], dtype=float)
 
-    return documents.withColumn(column, scores(or_empty(F.col("text"))))
+    return scores(or_empty(text))
