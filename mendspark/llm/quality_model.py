@@ -68,12 +68,12 @@ class QualityModel:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def train(cls, texts: list[tuple[list[int], list[float]]], labels: list[int], seed: int = 0) -> QualityModel:
+    def train(cls, texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], seed: int = 0) -> QualityModel:
         """Fit embeddings and softmax outputs to ``text_features`` and labels 0 or 1."""
         random = np.random.default_rng(seed)
         table = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (2 * BUCKETS, DIMENSIONS)).astype(np.float32)
         outputs, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
-        data = [(np.array(ids, int), np.array(share, np.float32), y) for (ids, share), y in zip(texts, labels) if len(ids)]
+        data = [(ids, share, y) for (ids, share), y in zip(texts, labels) if len(ids)]
         steps, done = EPOCHS * len(data), 0
         for _ in range(EPOCHS):
             for k in random.permutation(len(data)):
@@ -118,14 +118,16 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qualit
         for batch in batches:
             found = [feature_shares(text) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                "ids": [ids for ids, _ in found], "share": [share for _, share in found]})
+                                "ids": [ids.astype(np.int32).tobytes() for ids, _ in found],
+                                "share": [share.astype(np.float32).tobytes() for _, share in found]})
 
     rows = (documents.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .join(F.broadcast(drawn.select(F.col("doc_id").cast("long").alias("doc_id"), "quality")), "doc_id")
             .select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-            .mapInPandas(features, "doc_id long, quality int, ids array<int>, share array<float>").collect())
+            .mapInPandas(features, "doc_id long, quality int, ids binary, share binary").collect())
     rows.sort(key=lambda row: (row["doc_id"], row["ids"]))
-    return QualityModel.train([(row["ids"], row["share"]) for row in rows], [row["quality"] for row in rows])
+    texts = [(np.frombuffer(row["ids"], np.int32), np.frombuffer(row["share"], np.float32)) for row in rows]
+    return QualityModel.train(texts, [row["quality"] for row in rows])
 
 
 def probability(spark: SparkSession, model: QualityModel, text: Column) -> Column:
