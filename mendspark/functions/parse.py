@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 ISO_DATE_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL_TEXT = "^-?[0-9]+(\\.[0-9]{1,2})?$"
 
 
 def strict_date(text: Column) -> Column:
@@ -24,5 +23,5 @@ def strict_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Surrounding white space ignored, a plain decimal with an optional leading minus and at most
     ``scale`` fraction digits as ``decimal(precision, scale)``; anything else (or an overflow) is NULL."""
     trimmed = F.regexp_replace(text, "^\\s+|\\s+$", "")
-    pattern = "^-?[0-9]+(\\.[0-9]{1,%d})?$" % scale
+    pattern = "^-?[0-9]+(\\.[0-9]{1,%d})?$" % scale if scale else "^-?[0-9]+$"
     return F.when(trimmed.rlike(pattern), trimmed.try_cast(DecimalType(precision, scale)))

@@ -76,7 +76,7 @@ def claim_vs_material_cost(claim: DataFrame, material_cost: DataFrame,
     ``material_cost`` is the result of ``materials.work_order_material_cost``.  ``flag`` is ``over`` when
     the claims exceed the cost.
     """
-    parts = (distinct_claims(claim).where(F.col("category") == parts_category)
+    parts = (distinct_claims(claim.where(F.col("category") == parts_category))
              .groupBy("work_order_id").agg(F.sum("amount").alias("parts_claimed"))
              .where(F.col("parts_claimed") > 0))
     cost = material_cost.select("work_order_id", "material_cost")
@@ -95,13 +95,13 @@ def claim_amount_outliers(claim: DataFrame, quantile: float = 0.999, accuracy: i
     """Distinct claims whose amount exceeds the approximate ``quantile`` of amounts in their category.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per category (partial aggregation), with a
-    rank error of at most ``n / accuracy``.  The per-category thresholds are one row per category and are
-    joined back on the category.
+    rank error of at most ``n / accuracy``.  The thresholds are one row per category, a short list of codes,
+    and are broadcast, so the claims are not gathered by category.
     """
     claims = distinct_claims(claim)
     thresholds = (claims.groupBy("category")
                   .agg(F.percentile_approx("amount", quantile, accuracy).alias("threshold")))
-    return (claims.join(thresholds, "category")
+    return (claims.join(F.broadcast(thresholds), "category")
             .where(F.col("amount") > F.col("threshold"))
             .select("claim_id", "category", "amount", "work_order_id"))
 

@@ -74,7 +74,7 @@ def late_event_report(process_event: DataFrame, late_after_hours: int = 1) -> Da
 
 def technician_daily_workload(process_event: DataFrame) -> DataFrame:
     """Per technician and day: events logged, distinct orders accepted and preparation events."""
-    return (distinct_events(process_event).where(F.col("operator_id").isNotNull())
+    return (distinct_events(process_event.where(F.col("operator_id").isNotNull()))
             .groupBy("operator_id", F.to_date("ts").alias("work_date"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct(F.when(F.col("step") == "accepted", F.col("work_order_id"))).alias("accepted_orders"),
@@ -83,7 +83,7 @@ def technician_daily_workload(process_event: DataFrame) -> DataFrame:
 
 def technician_sessions(process_event: DataFrame, gap_hours: int = 2) -> DataFrame:
     """Work sessions per technician: activity split where the log is silent for more than two hours."""
-    events = distinct_events(process_event).where(F.col("operator_id").isNotNull())
+    events = distinct_events(process_event.where(F.col("operator_id").isNotNull()))
     with_start = sessionize(events.select("operator_id", "ts", "event_id", "work_order_id"),
                             "operator_id", "ts", gap_hours * 3600)
     return (with_start.groupBy("operator_id", "session_start")
@@ -109,7 +109,7 @@ def top_technicians_monthly(process_event: DataFrame, work_order: DataFrame, top
 
 def warehouse_preparation_load(process_event: DataFrame) -> DataFrame:
     """Per warehouse (NULL its own group) and day: preparation events and distinct orders prepared."""
-    return (distinct_events(process_event).where(F.col("step") == "prepared")
+    return (distinct_events(process_event.where(F.col("step") == "prepared"))
             .groupBy("warehouse_code", F.to_date("ts").alias("prep_date"))
             .agg(F.count(F.lit(1)).alias("prepared_events"),
                  F.count_distinct("work_order_id").alias("work_orders")))

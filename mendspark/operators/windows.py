@@ -25,19 +25,22 @@ def max_in_window(df: DataFrame, key: str, ts: str, width_seconds: int) -> DataF
     """Per ``key``: ``total`` rows, ``max_in_window`` (the most rows with time in ``[t, t + width)`` over
     the key's row times ``t``) and ``window_start`` (the earliest ``t`` reaching that maximum).
 
-    Buckets are ``width`` wide, so the window of a row in bucket ``b`` lies within buckets ``b`` and
-    ``b + 1``: every row is placed in its own bucket as an anchor and in the previous bucket as a
-    follower, and a range frame counts the rows in ``[t, t + width)`` per ``(key, bucket)``.
+    Buckets are ``width`` wide, so the window of a row in bucket ``b`` lies within buckets ``b`` and ``b + 1``: every
+    row is placed in its own bucket as an anchor and, one width earlier, in the previous bucket as a follower.  An
+    anchor's window then holds the anchors from it on and the followers before it, which running counts give in one
+    pass.  Of anchors with equal times the first one counts all of them.
     """
     width = width_seconds * MICROS_PER_SECOND
     base = df.select(F.col(key).alias("_k"), F.col(ts).alias("_ts")).withColumn("_us", epoch_micros(F.col("_ts")))
     base = base.withColumn("_b", _bucket("_us", width))
-    anchors = base.withColumn("_anchor", F.lit(True))
-    followers = base.withColumn("_b", F.col("_b") - 1).withColumn("_anchor", F.lit(False))
-    frame = Window.partitionBy("_k", "_b").orderBy("_us").rangeBetween(0, width - 1)
+    anchors = base.withColumn("_follows", F.lit(0))
+    followers = base.withColumns({"_b": F.col("_b") - 1, "_us": F.col("_us") - width, "_follows": F.lit(1)})
+    bucket = Window.partitionBy("_k", "_b")
+    before = bucket.orderBy("_us", "_follows").rowsBetween(Window.unboundedPreceding, -1)
+    anchors_in = F.sum(1 - F.col("_follows")).over(bucket)
     counted = (anchors.unionByName(followers)
-               .withColumn("_n", F.count(F.lit(1)).over(frame))
-               .where(F.col("_anchor")))
+               .withColumn("_n", anchors_in + F.coalesce(F.sum(2 * F.col("_follows") - 1).over(before), F.lit(0)))
+               .where(F.col("_follows") == 0))
     best = F.max(F.struct(F.col("_n"), (-F.col("_us")).alias("_neg"), F.col("_ts")))
     return (counted.groupBy("_k")
             .agg(F.count(F.lit(1)).alias("total"), best.alias("_best"))
@@ -89,32 +92,19 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     first row and at every row more than ``gap_seconds`` after the key's previous row time (an exact gap
     stays in the session; equal times share a session).
 
-    Buckets are ``gap`` wide, so the previous time that decides a start lies in the same or the previous
-    bucket.  One window pass over ``(key, bucket)`` finds the starts inside each bucket; a summary of one
-    row per key and bucket (first and last time, latest inner start) then decides whether each bucket's
-    first row starts a session and carries the latest start forward to buckets that have none.  The rows
-    themselves go through one shuffle and one sort, however many rows one key holds.
+    Buckets are ``gap`` wide, so a session can only start at the first row of a bucket.  A summary of one row per key
+    and bucket (first and last time) decides which buckets start one and carries the latest start forward; the rows
+    themselves are joined to it without being sorted by time.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     rows = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
             .withColumn("_us", epoch_micros(F.col(ts)))
             .withColumn("_b", _bucket("_us", gap)))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_us")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_us").over(in_bucket)
-    flagged = rows.withColumn("_inner_start", prev.isNotNull() & (F.col("_us") - prev > gap))
-    local = flagged.withColumn("_local_start", F.max(F.when(F.col("_inner_start"), F.col(ts))).over(running))
-
-    buckets = local.groupBy(key, "_b").agg(
-        F.min("_us").alias("_first_us"), F.min(ts).alias("_first_t"), F.max("_us").alias("_last_us"),
-        F.max(F.when(F.col("_inner_start"), F.col(ts))).alias("_last_inner"))
+    buckets = rows.groupBy(key, "_b").agg(F.min("_us").alias("_first_us"), F.min(ts).alias("_first_t"),
+                                          F.max("_us").alias("_last_us"))
     by_bucket = Window.partitionBy(key).orderBy("_b")
     prev_last = F.lag("_last_us").over(by_bucket)
-    first_starts = prev_last.isNull() | (F.col("_first_us") - prev_last > gap)
-    summary = (buckets.withColumn("_first_start", F.when(first_starts, F.col("_first_t")))
-               .withColumn("_latest", F.coalesce("_last_inner", "_first_start"))
-               .withColumn("_carried", F.max("_latest").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-               .select(key, "_b", F.coalesce("_first_start", "_carried").alias("_bucket_base")))
-    return (local.join(summary, [key, "_b"])
-            .withColumn("session_start", F.coalesce("_local_start", "_bucket_base"))
-            .drop("_us", "_b", "_inner_start", "_local_start", "_bucket_base"))
+    starts = prev_last.isNull() | (F.col("_first_us") - prev_last > gap)
+    summary = (buckets.withColumn("_start", F.when(starts, F.col("_first_t")))
+               .select(key, "_b", F.max("_start").over(by_bucket).alias("session_start")))
+    return rows.join(summary, [key, "_b"]).select(*df.columns, "session_start")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from mendspark.functions.joins import broadcast_if_small
 from mendspark.functions.time import month_start
-from mendspark.sources.storage import is_committed, read_written, write_table
+from mendspark.sources.keyed_table import KeyedTable
 from mendspark.sources.tables import SCHEMAS
 
 
@@ -35,74 +34,29 @@ def monthly_windows(first_until: dt.datetime, last_until: dt.datetime) -> list[t
     return windows
 
 
-def _state_path(target: str) -> str:
-    return f"{target}/_watermark"
-
-
-def committed_watermark(spark: SparkSession, target: str) -> dt.datetime | None:
-    """The upper bound of the last window fully written to ``target`` (None before the first)."""
-    path = _state_path(target)
-    if not is_committed(spark, path):
-        return None
-    (row,) = spark.read.json(path).collect()
-    return dt.datetime.fromisoformat(row["until"])
-
-
-def _commit_watermark(spark: SparkSession, target: str, until: dt.datetime, version: str) -> None:
-    record = json.dumps({"until": until.isoformat(), "version": version})
-    write_table_json(spark, record, _state_path(target))
-
-
-def write_table_json(spark: SparkSession, record: str, path: str) -> None:
-    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
-def current_version(spark: SparkSession, target: str) -> str | None:
-    path = _state_path(target)
-    if not is_committed(spark, path):
-        return None
-    (row,) = spark.read.json(path).collect()
-    return row["version"]
+def _seconds(time: dt.datetime) -> int:
+    return int((time - dt.datetime(1970, 1, 1)).total_seconds())
 
 
 def incremental_load(spark: SparkSession, work_order: DataFrame, target: str,
                      windows: list[tuple[dt.datetime | None, dt.datetime]], stop_after: int | None = None) -> DataFrame:
     """Upsert ``work_order`` into ``target`` window by window, by ``updated_at`` watermark.
 
-    Each window's rows are merged by ``work_order_id`` into a new version folder (the previous version
-    anti-joined with the window's keys, plus the window's rows, tagged ``batch_until``); only after that
-    version has committed is the watermark advanced to point at it.  A restart reads the watermark and
-    resumes with the next window, so no window is skipped or applied twice.  ``stop_after`` ends the run
-    after that many windows (used to exercise a stop).  Returns the current version read back.
+    Each window is one batch of a keyed table, tagged ``batch_until`` and numbered by the window's end.  The committed
+    batches are the watermark: a restart resumes after the last one, so no window is skipped or applied twice, and a
+    stop at any moment loses at most the window being written.  ``stop_after`` ends the run after that many windows.
+    Returns the current rows.
     """
     schema = StructType(SCHEMAS["work_order"].fields + [StructField("batch_until", TimestampNTZType(), True)])
-    done = committed_watermark(spark, target)
-    applied = 0
-    for start, end in windows:
-        if done is not None and end <= done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
+    table = KeyedTable(spark, target, "work_order_id", schema)
+    done = table.committed()
+    waiting = [(start, end) for start, end in windows if done is None or _seconds(end) > done]
+    for start, end in waiting[:stop_after]:
         batch = work_order.where(F.col("updated_at") <= F.lit(end))
         if start is not None:
             batch = batch.where(F.col("updated_at") > F.lit(start))
-        batch = batch.withColumn("batch_until", F.lit(end).cast("timestamp_ntz"))
-        version = "v" + end.strftime("%Y%m%d%H%M%S")
-        previous = current_version(spark, target)
-        if previous is not None:
-            kept = read_written(spark, f"{target}/{previous}", schema).join(
-                batch.select("work_order_id"), "work_order_id", "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        write_table(merged, f"{target}/{version}")
-        _commit_watermark(spark, target, end, version)
-        done = end
-        applied += 1
-    version = current_version(spark, target)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return read_written(spark, f"{target}/{version}", schema)
+        table.upsert(batch.withColumn("batch_until", F.lit(end).cast("timestamp_ntz")), _seconds(end))
+    return table.read()
 
 
 def normalize_intake(work_order: DataFrame, customer_rev: DataFrame, company: DataFrame) -> DataFrame:

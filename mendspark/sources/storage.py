@@ -28,6 +28,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def committed_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed Parquet folders directly below ``path``, ascending."""
+    fs, p = _fs_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name) for name in names if is_committed(spark, f"{path}/{name}"))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the whole content of ``path`` (replacing what was there)."""
     writer = df.write.mode("overwrite")
