@@ -127,13 +127,16 @@ def referential_integrity(references: list[tuple[DataFrame, str, str, DataFrame,
                     F.coalesce(F.col("_orphan_keys"), F.lit(0)).cast("bigint").alias("orphan_keys")))
 
 
-def target_fit_check(df: DataFrame, key: str, ranges: dict[str, tuple[int, int]],
+def target_fit_check(df: DataFrame, key: str | list[str], ranges: dict[str, tuple],
                      max_lengths: dict[str, int], required: list[str]) -> DataFrame:
     """One row per value that would not fit the target database: ``out_of_range``, ``too_long`` or
-    ``null_not_allowed``.  Lengths count Unicode code points.  Rows that fit every limit are absent."""
+    ``null_not_allowed``.  Lengths count Unicode code points.  Rows that fit every limit are absent.
+    Either bound of a range may be None."""
     problems = []
     for col, (lo, hi) in ranges.items():
-        problems.append(F.when(~F.col(col).between(lo, hi),
+        fits = F.lit(True) if lo is None else F.col(col) >= lo
+        fits = fits if hi is None else fits & (F.col(col) <= hi)
+        problems.append(F.when(~fits,
                                F.struct(F.lit(col).alias("column_name"), F.lit("out_of_range").alias("problem"),
                                         F.col(col).cast("string").alias("value"))))
     for col, limit in max_lengths.items():
@@ -144,9 +147,10 @@ def target_fit_check(df: DataFrame, key: str, ranges: dict[str, tuple[int, int]]
         problems.append(F.when(F.col(col).isNull(),
                                F.struct(F.lit(col).alias("column_name"), F.lit("null_not_allowed").alias("problem"),
                                         F.lit(None).cast("string").alias("value"))))
-    return (df.select(F.col(key), F.array_compact(F.array(*problems)).alias("_p"))
+    key = [key] if isinstance(key, str) else key
+    return (df.select(*key, F.array_compact(F.array(*problems)).alias("_p"))
             .where(F.size("_p") > 0)
-            .select(key, F.inline("_p")))
+            .select(*key, F.inline("_p")))
 
 
 def environment_diff(left: DataFrame, right: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -12,15 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mendspark.functions.text import ASCII_FORMS, FULL_WIDTH_FORMS
 from mendspark.operators import master as ops
 from mendspark.operators import materials
 from mendspark.session import new_run_dir
+from mendspark.sources.master_load import master_load
 from mendspark.sources.price_sheet import parse_price_sheet
 from mendspark.sources.storage import publish_partitions, read_written, write_table
 from mendspark.sources.tables import Tables
 
+PRICE_FILE_SCHEMA = ("item_id long, valid_from date, unit_price decimal(18,2), currency string, seq int, source_file string, "
+                     "loaded_at timestamp_ntz")
+
 GO_LIVE_DAY = dt.date(2022, 1, 10)
 
 
@@ -136,8 +141,27 @@ def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_apply_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The initial customer master caught up with the changes keyed in before go-live."""
+    return run_customer_apply_changes(spark, base_dir, new_run_dir(spark, "customer_apply_changes"))
+
+
+def run_customer_apply_changes(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the caught-up master as a new snapshot, ``out_dir/customer``, and read it back."""
     t = Tables(spark, base_dir)
-    return ops.customer_apply_changes(ops.customer_master_init(t.customer_rev, t.company), t.customer_change)
+    caught_up = ops.customer_apply_changes(ops.customer_master_init(t.customer_rev, t.company), t.customer_change)
+    write_table(caught_up, f"{out_dir}/customer")
+    return read_written(spark, f"{out_dir}/customer", caught_up.schema)
+
+
+def run_price_file_load(spark: SparkSession, csv_dir: str, json_dir: str, out_dir: str,
+                        csv_options: dict[str, str] | None = None) -> DataFrame:
+    """Load delivered price files, CSV and JSON, into ``out_dir/price``; unreadable lines go to ``out_dir/unreadable``."""
+    schema = T.StructType.fromDDL(PRICE_FILE_SCHEMA)
+    loaded = master_load(spark, csv_dir, "csv", schema, csv_options, "line").unionByName(
+        master_load(spark, json_dir, "json", schema, line_column="line"))
+    write_table(loaded, f"{out_dir}/price")
+    stored = read_written(spark, f"{out_dir}/price", loaded.schema)
+    write_table(stored.where("line IS NOT NULL").select("line"), f"{out_dir}/unreadable")
+    return stored.drop("line")
 
 
 def price_sheet_load(spark: SparkSession, base_dir: str) -> DataFrame:

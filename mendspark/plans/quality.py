@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,15 @@ from mendspark.operators import clusters, matching, quality
 from mendspark.operators import master as master_ops
 from mendspark.sources.tables import Tables
 
+ID_RANGE = (1, 2_147_483_647)
+# Limits of the target database per master: its key, value ranges, longest texts and columns that must have a value.
+MASTER_TARGET_LIMITS = {
+    "customer": ("customer_id", {"customer_id": ID_RANGE}, {"name": 25, "phone": 20, "address": 100}, ["segment"]),
+    "supplier": ("supplier_id", {"supplier_id": ID_RANGE}, {"name": 25}, ["tax_no"]),
+    "price": ("item_id", {"item_id": ID_RANGE, "unit_price": (None, Decimal("4999.99")),
+                          "valid_from": (dt.date(1753, 1, 1), None)}, {}, []),
+}
+
 # Column limits of the target database's item table.
 ITEM_TARGET_RANGES = {"item_id": (1, 2147483647)}
 ITEM_TARGET_MAX_LENGTHS = {"item_code": 12, "name": 40, "brand": 20}
@@ -52,6 +64,25 @@ def target_fit_check_items(spark: SparkSession, base_dir: str) -> DataFrame:
                                     ITEM_TARGET_REQUIRED)
 
 
+def target_fit_check_masters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer, supplier and price values that would not fit the target database's columns."""
+    t = Tables(spark, base_dir)
+    masters = {
+        "customer": master_ops.customer_master_init(t.customer_rev, t.company),
+        "supplier": master_ops.supplier_master_init(t.supplier_rev, t.company),
+        "price": master_ops.price_master_init(t.price_rev),
+    }
+    found = None
+    for entity, (key, ranges, lengths, required) in MASTER_TARGET_LIMITS.items():
+        own = masters[entity].withColumn("_from", F.col("valid_from") if entity == "price" else F.lit(None).cast("date"))
+        own = own.withColumn("_id", F.col(key))
+        rows = quality.target_fit_check(own, ["_id", "_from"], ranges, lengths, required).select(
+            F.lit(entity).alias("entity"), F.col("_id").alias("record_id"), F.col("_from").alias("valid_from"),
+            "column_name", "problem", "value")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def environment_diff_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production (caught-up) customer snapshot against the test copy (initial master)."""
     t = Tables(spark, base_dir)

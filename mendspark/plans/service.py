@@ -14,6 +14,8 @@ from mendspark.operators import workorders as wo
 from mendspark.operators.claims import claim_vs_material_cost as claim_vs_cost
 from mendspark.operators.master import customer_master_init as customer_master
 from mendspark.operators.master import price_lookup, price_master_init, work_order_material_cost
+from mendspark.session import new_run_dir
+from mendspark.sources.storage import read_written, write_table
 from mendspark.sources.tables import Tables
 
 # Reporting parameters: complaint deadline and the reference instant for open-item reports.
@@ -128,8 +130,15 @@ def acceptance_wait_percentiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 def work_order_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per work order combining every stage of the repair."""
+    return run_work_order_status_snapshot(spark, base_dir, new_run_dir(spark, "work_order_status_snapshot"))
+
+
+def run_work_order_status_snapshot(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the status table, ``out_dir/work_order_status``, in place of the previous run's and read it back."""
     t = Tables(spark, base_dir)
-    return wo.work_order_status_snapshot(t.work_order, t.process_event, t.claim, t.complaint)
+    status = wo.work_order_status_snapshot(t.work_order, t.process_event, t.claim, t.complaint)
+    write_table(status, f"{out_dir}/work_order_status")
+    return read_written(spark, f"{out_dir}/work_order_status", status.schema)
 
 
 def customer_service_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ a value that was present but did not convert becomes NULL and its column is name
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField, StructType
 
 from mendspark.functions.parse import strict_date, strict_decimal
 
-TEXT_FORMATS = ("csv", "json")
+LINE = "_line"
 
 
 def _convert(text: Column, target: DataType) -> Column:
@@ -29,30 +31,55 @@ def _convert(text: Column, target: DataType) -> Column:
     return text.try_cast(target)
 
 
+def _read_csv(spark: SparkSession, path: str, names: list[str], options: dict[str, str]) -> DataFrame:
+    """The columns ``names`` as text, taken by each file's own header line, which may order them in any way.
+
+    Unquoted nothing is NULL and a quoted empty text is one.  Fails if a file lacks one of the columns.
+    """
+    options = {"multiLine": "true", "nullValue": "\x00", **options}
+    lines = spark.read.text(path).where(reduce(Column.__and__, (F.contains("value", F.lit(name)) for name in names)))
+    separator = options.get("sep", ",")
+    width = lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(separator), F.lit(""))))).first()[0]
+    width = max(len(names), (width or 0) // len(separator) + 1)  # of the widest header line
+    cells = StructType([StructField(f"_c{k}", StringType()) for k in range(width)])
+    rows = spark.read.options(**options).schema(cells).csv(path).select(
+        F.array(*cells.fieldNames()).alias("values"), F.col("_metadata.file_path").alias("file"))
+    wanted = F.array(*map(F.lit, names))
+    headers = rows.where(F.size(F.array_except(wanted, "values")) == 0).groupBy("file").agg(F.first("values").alias("header"))
+    at = [F.array_position("header", name).cast("int") - 1 for name in names]
+    found = rows.join(headers, "file", "left").where(~F.col("values").eqNullSafe(F.col("header")))
+    lacking = F.raise_error(F.concat(F.lit("a declared column is missing in "), F.col("file"))).cast("string")
+    return found.select(*(F.when(F.col("header").isNull(), lacking).otherwise(F.get("values", place)).alias(name)
+                          for name, place in zip(names, at)), F.lit(None).cast("string").alias(LINE))
+
+
 def master_load(spark: SparkSession, path: str, fmt: str, schema: StructType,
-                options: dict[str, str] | None = None) -> DataFrame:
+                options: dict[str, str] | None = None, line_column: str | None = None) -> DataFrame:
     """Rows of ``path`` with ``schema``'s columns and types, plus ``errors`` (ascending column names).
 
-    ``fmt`` is ``csv`` (with a header line unless ``options`` say otherwise), ``json`` (one object per
-    line) or ``parquet``.  Parquet columns already stored in their target type are kept as they are;
-    others, and every field of a text format, are converted from their text.  A column missing from a
-    Parquet file is NULL without error.  Every row is kept.
+    ``fmt`` is ``csv`` (every file with a header line, whose names decide where a column is), ``json`` (one object per
+    line) or ``parquet``.  Parquet columns already stored in their target type are kept as they are; others, and every
+    field of a text format, are converted from their text.  A column missing from a Parquet file is NULL without error;
+    one missing from a CSV file fails the job.  Every row is kept: a JSON line that cannot be read has NULL in every
+    column and the error ``unreadable_line``, and its text in ``line_column`` if that is given.
     """
-    fmt = fmt.lower()
-    if fmt in TEXT_FORMATS:
-        as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-        reader = spark.read.format(fmt).schema(as_text).option("mode", "PERMISSIVE")
-        if fmt == "csv":
-            reader = reader.option("header", "true")
-        raw = reader.options(**(options or {})).load(path)
-        stored = {f.name: StringType() for f in schema.fields}
+    fmt, names = fmt.lower(), schema.fieldNames()
+    stored = dict.fromkeys(names, StringType())
+    if fmt == "csv":
+        raw = _read_csv(spark, path, names, options or {})
+    elif fmt == "json":
+        as_text = StructType([StructField(name, StringType()) for name in [*names, LINE]])
+        raw = (spark.read.schema(as_text).options(**(options or {})).option("mode", "PERMISSIVE")
+               .option("columnNameOfCorruptRecord", LINE).json(path))
+        raw = raw.select(*(F.when(F.col(LINE).isNull(), F.col(name)).alias(name) for name in names), LINE)
     elif fmt == "parquet":
         raw = spark.read.options(**(options or {})).parquet(path)
         stored = {f.name: f.dataType for f in raw.schema.fields}
+        raw = raw.withColumn(LINE, F.lit(None).cast("string"))
     else:
         raise ValueError(f"unsupported master file format: {fmt}")
 
-    typed, failures = [], []
+    typed, failures = [], [F.when(F.col(LINE).isNotNull(), F.lit("unreadable_line"))]
     for field in schema.fields:
         if field.name not in stored:
             typed.append(F.lit(None).cast(field.dataType).alias(field.name))
@@ -65,5 +92,6 @@ def master_load(spark: SparkSession, path: str, fmt: str, schema: StructType,
         value = _convert(text, field.dataType)
         typed.append(value.alias(field.name))
         failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(field.name)))
-    errors = F.array_sort(F.array_compact(F.array(*failures))) if failures else F.array().cast("array<string>")
-    return raw.select(*typed, errors.alias("errors"))
+    errors = F.array_sort(F.array_compact(F.array(*failures)))
+    line = [F.col(LINE).alias(line_column)] if line_column else []
+    return raw.select(*typed, errors.alias("errors"), *line)

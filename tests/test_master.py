@@ -9,8 +9,10 @@ import pytest
 
 from mendspark.operators import master as ops
 from mendspark.plans import master as plans
+from mendspark.session import new_run_dir
+from mendspark.sources.storage import publish_partitions
 from mendspark.sources.tables import SCHEMAS
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, normalize_rows
 
 CASES = [
     (plans.customer_master_init, plans.CUSTOMER_MASTER_INIT_SQL),
@@ -101,3 +103,16 @@ def test_rerun_on_own_output_is_stable(spark, sf001):
     first = ops.customer_master_init(t.customer_rev, t.company)
     second = ops.customer_master_init(first.select(*SCHEMAS["customer_rev"].fieldNames()), t.company)
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_caught_up_master_is_a_new_snapshot(spark, sf0001):
+    out = new_run_dir(spark, "test")
+    rows = plans.run_customer_apply_changes(spark, sf0001, out).collect()
+    assert normalize_rows(spark.read.parquet(f"{out}/customer").collect()) == normalize_rows(rows)
+
+
+def test_publishing_one_company_leaves_the_others(spark):
+    folder, schema = new_run_dir(spark, "test"), "customer_id long, name string, company_id int"
+    publish_partitions(spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], schema), folder, ["company_id"])
+    publish_partitions(spark.createDataFrame([(4, "d", 2)], schema), folder, ["company_id"])
+    assert sorted(tuple(r) for r in spark.read.schema(schema).parquet(folder).collect()) == [(1, "a", 1), (3, "c", 3), (4, "d", 2)]

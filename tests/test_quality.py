@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 import pytest
 from mendspark.operators import clusters, matching, quality
 from mendspark.plans import quality as plans
+from mendspark.session import new_run_dir
+from mendspark.sources.tables import SCHEMAS
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -161,3 +164,24 @@ def test_referential_integrity_counts_each_reference(spark):
                 (empty, "e", "pid", parent, "p", "id"),
             ]).collect()}
     assert rows == {"c.pid -> p.id": (55, 3, 2), "c.code -> o.code": (54, 2, 1), "e.pid -> p.id": (0, 0, 0)}
+
+
+def test_masters_that_do_not_fit_the_target(spark):
+    # Names, numbers and prices made up for the test, one per kind of problem.
+    folder, t = new_run_dir(spark, "test"), dt.datetime(2021, 1, 1)
+    tables = {
+        "company": [(1, "C001", "One", "east", None, True)],
+        "customer_rev": [(5_000_000_000, 1, "n" * 26, 1, None, "p" * 21, "a" * 101, t), (7, 1, "fits", 1, "s", None, None, t)],
+        "supplier_rev": [(8, 1, "ok", 1, None, t)],
+        "price_rev": [(9, "1752-12-31", "5000.00", "CNY", 1, "f", t), (9, "2021-01-01", "4999.99", "CNY", 2, "f", t)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    found = sorted((r.entity, r.record_id, r.column_name, r.problem, r.value) for r in plans.target_fit_check_masters(spark, folder).collect()
+                   if r.value)
+    big = 5_000_000_000
+    assert found == [("customer", big, "address", "too_long", "a" * 101), ("customer", big, "customer_id", "out_of_range", str(big)),
+                     ("customer", big, "name", "too_long", "n" * 26), ("customer", big, "phone", "too_long", "p" * 21),
+                     ("price", 9, "unit_price", "out_of_range", "5000.00"), ("price", 9, "valid_from", "out_of_range", "1752-12-31")]
+    missing = {(r.record_id, r.column_name) for r in plans.target_fit_check_masters(spark, folder).where("value IS NULL").collect()}
+    assert missing == {(big, "segment"), (8, "tax_no")}

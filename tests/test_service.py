@@ -10,8 +10,9 @@ from mendspark.operators import complaints as comp
 from mendspark.operators import service as svc
 from mendspark.operators import windows
 from mendspark.plans import service as plans
+from mendspark.session import new_run_dir
 from mendspark.sources.tables import SCHEMAS
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, normalize_rows
 
 NAMES = ["dispatch_acceptance", "work_order_readiness", "late_event_report", "technician_daily_workload",
          "technician_sessions", "top_technicians_monthly", "technician_first_time_fix_rate",
@@ -247,3 +248,10 @@ def test_complaint_staff_monthly_first_responses(spark):
             for r in comp.complaint_staff_monthly(actions).collect()}
     assert rows == {(1, dt.date(2022, 3, 1)): (1, 1, 1), (2, dt.date(2022, 3, 1)): (2, 1, 0),
                     (1, dt.date(2022, 4, 1)): (1, 1, 0), (2, dt.date(2022, 4, 1)): (1, 1, 1)}
+
+
+def test_status_table_is_replaced_by_each_run(spark, sf0001):
+    out = new_run_dir(spark, "test")
+    first = normalize_rows(plans.run_work_order_status_snapshot(spark, sf0001, out).collect())
+    assert normalize_rows(plans.run_work_order_status_snapshot(spark, sf0001, out).collect()) == first
+    assert normalize_rows(spark.read.parquet(f"{out}/work_order_status").collect()) == first

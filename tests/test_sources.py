@@ -47,9 +47,6 @@ def test_text_round_trip_matches_the_price_sheet_parser(spark, sheet, tmp_path,
      .mode("overwrite").save(path))
     loaded = master_load(spark, path, fmt, PRICE_TARGET)
     want = parse_price_sheet(sheet)
-    if fmt == "csv":
-        # CSV cannot tell an empty text from a missing one; both read back as NULL.
-        want = want.withColumn("source_file", F.when(F.col("source_file") != "", F.col("source_file")))
     assert loaded.columns == want.columns
     assert _rows(loaded) == _rows(want)
 
@@ -80,3 +77,25 @@ def test_parquet_keeps_stored_types_and_converts_the_rest(spark, sf001):
 def test_unknown_format_is_refused(spark):
     with pytest.raises(ValueError):
         master_load(spark, "/nowhere", "xml", PRICE_TARGET)
+
+
+SMALL = StructType([StructField("id", LongType()), StructField("price", DecimalType(9, 0)), StructField("name", StringType())])
+
+
+def test_csv_columns_are_taken_by_name_in_every_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,id,price\n"x\ny",1,5\n"",2,\n')
+    (tmp_path / "b.csv").write_text("price,extra,name,id\n7,-,z,3\n7.5,-,,4\n")
+    rows = sorted(tuple(r) for r in master_load(spark, str(tmp_path), "csv", SMALL).collect())
+    assert rows == [(1, 5, "x\ny", []), (2, None, "", []), (3, 7, "z", []), (4, None, None, ["price"])]
+
+
+def test_a_missing_csv_column_fails_the_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    with pytest.raises(Exception, match="declared column is missing"):
+        master_load(spark, str(tmp_path), "csv", SMALL).collect()
+
+
+def test_a_broken_json_line_is_reported_and_kept(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"id": 1, "price": "5", "name": "x"}\n{"id": 2, "price": "6"\n')
+    rows = master_load(spark, str(tmp_path), "json", SMALL, line_column="line").collect()
+    assert sorted(map(tuple, rows), key=repr) == [(1, 5, "x", [], None), (None, None, None, ["unreadable_line"], '{"id": 2, "price": "6"')]
