@@ -79,8 +79,9 @@ def customer_master_init(customer_rev: DataFrame, company: DataFrame) -> DataFra
 
 
 def customer_validate(customer_rev: DataFrame, company: DataFrame) -> DataFrame:
-    """Raw customer rows (copies included) that fail at least one master rule, with the rules failed."""
+    """Raw customer rows (copies included) without a known company or a name, with the rules they fail."""
     return (customer_checked(customer_rev, company)
+            .withColumn("errors", F.array_remove("errors", "customer_id_required"))  # a rule of the master alone
             .where(F.size("errors") > 0)
             .select("customer_id", "seq", "company_id", "errors"))
 

@@ -85,12 +85,11 @@ def work_order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_work_order_intake(spark, base_dir, new_run_dir(spark, "work_order_intake"))
 
 
-def _step(spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
+def _step(spark: SparkSession, path: str, build) -> DataFrame:
     """Write ``build()`` to ``path`` unless a committed result is already there; return it read back."""
-    df = build()
     if not is_committed(spark, path):
-        write_table(df, path, partition_by)
-    return read_written(spark, path, df.schema)
+        write_table(build(), path)
+    return spark.read.parquet(path)
 
 
 def run_golive_cutover(spark: SparkSession, base_dir: str, out_dir: str,
