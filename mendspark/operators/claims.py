@@ -7,7 +7,7 @@ a large share of all claims is combined before the shuffle instead of landing wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendspark.functions.time import month_start, whole_seconds
@@ -145,3 +145,30 @@ def claim_timeliness_monthly(work_order: DataFrame, claim: DataFrame, within_day
                  F.count(F.when(lag <= within_days * 86_400, 1)).alias("claimed_within"),
                  F.count(F.when(lag < 0, 1)).alias("claimed_before_close"),
                  (F.avg(lag) / 3600).alias("avg_hours_to_first_claim")))
+
+
+def claim_totals_in_one_currency(claim: DataFrame, work_order: DataFrame, exchange_rate: DataFrame,
+                                 currency: str = "CNY") -> DataFrame:
+    """Claims and their total in ``currency`` per company and month, each converted at the rate in force on its day.
+
+    ``exchange_rate`` holds rates to ``currency``.  Amounts are rounded to cents before summing; claims from before
+    their currency's first rate are counted as unconverted.  The rate is looked up once per currency and day, not per
+    claim, and claims are summed per order and month before they meet the orders.
+    """
+    day = F.to_date("claimed_at").alias("day")
+    known = exchange_rate.select("currency", F.col("valid_from").alias("day"), F.col("rate_to_cny").alias("rate"))
+    so_far = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rates = (claim.select("currency", day).distinct().unionByName(known, allowMissingColumns=True)
+             .groupBy("currency", "day").agg(F.max("rate").alias("rate"))
+             .withColumn("rate", F.last("rate", ignorenulls=True).over(so_far)))
+    rate = F.when(F.col("currency") == currency, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("rate"))
+    per_order = (distinct_claims(claim).select("work_order_id", "amount", "currency", day)
+                 .join(rates, ["currency", "day"], "left")
+                 .withColumn("converted", F.round(F.col("amount") * rate, 2))
+                 .groupBy("work_order_id", month_start("day").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("converted").alias("n_converted"),
+                      F.sum("converted").alias("total")))
+    return (per_order.join(work_order.select("work_order_id", "company_id"), "work_order_id", "left")
+            .groupBy("company_id", "month")
+            .agg(F.sum("n").alias("claims"), F.sum(F.col("n") - F.col("n_converted")).alias("unconverted_claims"),
+                 F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY).alias("total_cny")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendspark.functions.time import epoch_micros, month_start, whole_seconds
-from mendspark.operators.windows import first_at_or_after, max_in_window
+from mendspark.operators.windows import first_at_or_after, last_at_or_before, max_in_window
 
 
 def followup_status(recorded_at, first_action_at, deadline: dt.timedelta, as_of: dt.datetime):
@@ -111,3 +111,28 @@ def complaint_staff_monthly(action: DataFrame) -> DataFrame:
     return (per_month.join(firsts, same_key, "left")
             .select("staff_id", "month", "actions", "complaints",
                     F.coalesce(F.col("first_responses"), F.lit(0)).cast("bigint").alias("first_responses")))
+
+
+def complaint_handling_paths(complaint: DataFrame, action: DataFrame) -> DataFrame:
+    """Each sequence of handling steps that complaints went through: how many took it, their share, and the mean
+    hours from recording to the last step.
+
+    An action belongs to the complaint it names, or else to the latest one of its customer recorded by then; actions
+    without such a complaint are ignored.  Complaints without actions have the path NULL.  A path is as long as its
+    complaint has actions, so one complaint's actions are gathered, never one customer's.
+    """
+    recorded = complaint.select("complaint_id", "customer_id", "recorded_at")
+    steps = action.select("complaint_id", "customer_id", "action_id", "action_type", "acted_at")
+    named = steps.where(F.col("complaint_id").isNotNull())
+    unnamed = last_at_or_before(steps.where(F.col("complaint_id").isNull()).drop("complaint_id"), recorded,
+                                "customer_id", "acted_at", "recorded_at", "complaint_id", "complaint_id")
+    handled = (named.unionByName(unnamed).where(F.col("complaint_id").isNotNull())
+               .groupBy("complaint_id")
+               .agg(F.sort_array(F.collect_list(F.struct("acted_at", "action_id", "action_type"))).alias("_steps"),
+                    F.max("acted_at").alias("_last_at")))
+    hours = (epoch_micros(F.col("_last_at")) - epoch_micros(F.col("recorded_at"))) / F.lit(3_600_000_000)
+    total = complaint.agg(F.count(F.lit(1))).scalar()
+    return (recorded.join(handled, "complaint_id", "left")
+            .groupBy(F.array_join("_steps.action_type", " > ").alias("path"))
+            .agg(F.count(F.lit(1)).alias("complaints"), F.avg(hours).alias("avg_hours"))
+            .select("path", "complaints", (F.col("complaints") / total).alias("share"), "avg_hours"))

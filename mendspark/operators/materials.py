@@ -7,6 +7,8 @@ partial aggregation, which reduces that item to one row per input partition befo
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,3 +96,19 @@ def price_gap_report(material_line: DataFrame, work_order: DataFrame, periods: D
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
                  F.count_distinct("work_order_id").alias("work_orders"),
                  F.min("needed_on").alias("earliest_needed_on")))
+
+
+def material_demand_forecast(material_line: DataFrame, month: dt.date, history: int = 12) -> DataFrame:
+    """Requested quantity expected of every known item in the month starting on ``month``, next to its last month's.
+
+    The forecast is the median of the item's totals in the ``history`` months before, months without requests
+    included: most items are requested irregularly, and a median is not moved by one large request.  All totals come
+    from one partially aggregated pass over the lines needed before ``month``.
+    """
+    ago = F.floor(F.months_between(F.lit(month), F.trunc("needed_on", "month")))
+    totals = [F.sum(F.when(ago == k, F.col("quantity")).otherwise(0)) for k in range(1, history + 1)]
+    ordered, middle = F.sort_array("_totals"), history // 2
+    median = (ordered[middle] + ordered[history - 1 - middle]) / F.lit(2.0)
+    return (material_line.where(F.col("needed_on") < F.lit(month))
+            .groupBy("item_id").agg(F.array(*totals).alias("_totals"))
+            .select("item_id", F.col("_totals")[0].alias("last_month_quantity"), median.alias("forecast_quantity")))

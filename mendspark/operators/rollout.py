@@ -65,3 +65,34 @@ def rollout_readiness(company: DataFrame, customers: DataFrame, suppliers: DataF
         F.coalesce("_rejected", zero).alias("rejected_customer_rows"),
         F.coalesce("_suppliers", zero).alias("suppliers"),
         F.when(F.col("live_on").isNotNull(), F.coalesce("_open", zero)).alias("open_at_live"))
+
+
+def trial_run_evaluation(work_order: DataFrame, readiness: DataFrame, complaint: DataFrame, pilot: int,
+                         before: tuple[dt.datetime, dt.datetime], trial: tuple[dt.datetime, dt.datetime]) -> DataFrame:
+    """Service of the pilot company and of all others, for orders opened before and during the trial run.
+
+    Each measure is the share of orders that satisfy it; ``effect`` is the pilot's change less that of the others (a
+    difference in differences), which leaves out what changed for everybody.  ``readiness`` is the result of
+    ``service.work_order_readiness``; ``before`` and ``trial`` are half-open periods.
+    """
+    opened = F.col("opened_at")
+    periods = {name: (opened >= F.lit(start).cast("timestamp_ntz")) & (opened < F.lit(end).cast("timestamp_ntz"))
+               for name, (start, end) in {"before": before, "trial": trial}.items()}
+    groups = {"pilot": F.col("company_id") == pilot, "others": F.col("company_id") != pilot}
+    complained = complaint.select("work_order_id").distinct().withColumn("_complained", F.lit(True))
+    orders = (work_order.where(periods["before"] | periods["trial"])
+              .select("work_order_id", "company_id", "opened_at", "closed_at")
+              .join(readiness.select("work_order_id", "accepted_at", "prepared_at"), "work_order_id", "left")
+              .join(complained, "work_order_id", "left"))
+    measures = {"accepted_1d": F.col("accepted_at") <= opened + F.lit(dt.timedelta(days=1)),
+                "prepared_3d": F.col("prepared_at") <= opened + F.lit(dt.timedelta(days=3)),
+                "closed_7d": F.col("closed_at") <= opened + F.lit(dt.timedelta(days=7)),
+                "complained": F.col("_complained")}
+    shares = orders.agg(*[
+        F.struct(F.lit(measure).alias("measure"),
+                 *[F.avg(F.when(in_group & in_period, F.when(satisfied, 1.0).otherwise(0.0))).alias(f"{group}_{period}")
+                   for group, in_group in groups.items() for period, in_period in periods.items()]).alias(measure)
+        for measure, satisfied in measures.items()])
+    change = {group: F.col(f"{group}_trial") - F.col(f"{group}_before") for group in groups}
+    return (shares.select(F.inline(F.array(*measures)))
+            .withColumn("effect", F.round(change["pilot"] - change["others"], 6)))

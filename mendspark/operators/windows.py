@@ -87,6 +87,30 @@ def first_at_or_after(left: DataFrame, right: DataFrame, key: str, left_ts: str,
             .select(*lcols, F.coalesce(F.col("_same"), F.col("_later")).alias(out)))
 
 
+def last_at_or_before(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, value: str,
+                      out: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """Backward as-of join: every ``left`` row with ``out``, the ``value`` of the latest ``right`` row of the same
+    ``key`` at or before its ``left_ts`` (of equal times the highest value; NULL when there is none).
+
+    A running maximum finds the answer inside a ``(key, bucket)`` partition.  Where the bucket holds none, the latest
+    row of the key's earlier buckets answers, from an aggregate of one row per key and bucket.
+    """
+    rows = left.select(F.col(key).alias("_k"), F.col(left_ts).alias("_t"), F.struct(*left.columns).alias("_row"))
+    values = right.select(F.col(key).alias("_k"), F.col(right_ts).alias("_t"),
+                          F.struct(F.col(right_ts).alias("t"), F.col(value).alias("value")).alias("_r"))
+    both = (rows.unionByName(values, allowMissingColumns=True)
+            .withColumn("_us", epoch_micros(F.col("_t")))
+            .withColumn("_b", _bucket("_us", bucket_seconds * MICROS_PER_SECOND)))
+    in_bucket = (Window.partitionBy("_k", "_b").orderBy(F.col("_t"), F.col("_row").isNotNull())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("_k", "_b").agg(F.max("_r").alias("_last"))
+               .select("_k", "_b", F.max("_last").over(earlier).alias("_before")))
+    return (both.withColumn("_same", F.max("_r").over(in_bucket)).where(F.col("_row").isNotNull())
+            .join(carried, ["_k", "_b"], "left")
+            .select("_row.*", F.coalesce("_same", "_before")["value"].alias(out)))
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Add ``session_start`` to every row with a ``key`` and a ``ts``: a session of a key starts at its
     first row and at every row more than ``gap_seconds`` after the key's previous row time (an exact gap

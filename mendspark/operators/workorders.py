@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendspark.functions.time import epoch_micros, month_start
@@ -192,3 +192,42 @@ def complaint_rate_by_company(complaint: DataFrame, work_order: DataFrame) -> Da
             .select("company_id", "month", "orders",
                     F.coalesce("complaints", F.lit(0)).cast("bigint").alias("complaints"))
             .withColumn("rate", F.lit(1000.0) * F.col("complaints") / F.col("orders")))
+
+
+def repair_backlog_daily(work_order: DataFrame, readiness: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per company and day from ``first`` to ``last``: orders open at the end of the day, by the steps still missing.
+
+    ``readiness`` is the result of ``service.work_order_readiness``.  An order counts from the day it was opened to
+    the day before it was closed.  Every order adds one where such a span starts and takes it off where it ends; the
+    running sum of these changes over the calendar is the backlog, so no order is repeated for each day it is open.
+    """
+    opened, accepted, prepared = (F.to_date(c) for c in ("opened_at", "accepted_at", "prepared_at"))
+    since = F.greatest(opened, F.lit(first))
+    both = accepted.isNotNull() & prepared.isNotNull()
+    starts = {"open": since,
+              "accepted": F.when(accepted.isNotNull(), F.greatest(since, accepted)),
+              "prepared": F.when(prepared.isNotNull(), F.greatest(since, prepared)),
+              "ready": F.when(both, F.greatest(since, accepted, prepared))}
+    spans = (work_order.select("work_order_id", "company_id", "opened_at", "closed_at")
+             .join(readiness.select("work_order_id", "accepted_at", "prepared_at"), "work_order_id", "left")
+             .select("company_id",
+                     F.coalesce(F.to_date("closed_at"), F.lit(last + dt.timedelta(days=1))).alias("until"),
+                     F.inline(F.array(*[F.struct(F.lit(state).alias("state"), start.alias("since"))
+                                        for state, start in starts.items()])))
+             .where(F.col("since") < F.col("until")))
+    changes = spans.select("company_id", "state", F.inline(F.array(
+        F.struct(F.col("since").alias("day"), F.lit(1).alias("n")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))))
+    calendar = (work_order.select("company_id").distinct()
+                .select("company_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")))
+    by_day = (Window.partitionBy("company_id").orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = (changes.unionByName(calendar, allowMissingColumns=True).where(F.col("day") <= F.lit(last))
+             .groupBy("company_id", "day")
+             .agg(*[F.sum(F.when(F.col("state") == state, F.col("n")).otherwise(0)).alias(state) for state in starts])
+             .select("company_id", "day", *[F.sum(state).over(by_day).alias(state) for state in starts]))
+    return daily.where(F.col("open") > 0).select(
+        "company_id", "day", F.col("open").alias("open_orders"),
+        (F.col("open") - F.col("accepted") - F.col("prepared") + F.col("ready")).alias("awaiting_both"),
+        (F.col("prepared") - F.col("ready")).alias("awaiting_acceptance"),
+        (F.col("accepted") - F.col("ready")).alias("awaiting_materials"), "ready")

@@ -41,6 +41,12 @@ def claim_timeliness_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.claim_timeliness_monthly(t.work_order, t.claim)
 
 
+def claim_currency_normalized_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims per company and month with their total in CNY, converted at each claim's day."""
+    t = Tables(spark, base_dir)
+    return ops.claim_totals_in_one_currency(t.claim, t.work_order, t.exchange_rate)
+
+
 REIMBURSEMENT_AUDIT_SQL = """
 WITH c AS (SELECT DISTINCT ON (claim_id) * FROM claim),
 per_order AS (SELECT work_order_id, count(*) AS claims, sum(amount) AS total FROM c GROUP BY work_order_id)
@@ -100,3 +106,16 @@ SELECT company_id, month, CAST(count(*) AS BIGINT) AS closed_orders,
        avg(lag) / 3600 AS avg_hours_to_first_claim
 FROM c GROUP BY company_id, month
 """
+
+CLAIM_CURRENCY_NORMALIZED_TOTALS_SQL = """
+WITH c AS (SELECT DISTINCT ON (claim_id) * FROM claim),
+r AS (SELECT DISTINCT currency, valid_from, rate_to_cny FROM exchange_rate),
+j AS (SELECT w.company_id, CAST(date_trunc('month', c.claimed_at) AS DATE) AS month,
+             round(c.amount * CASE WHEN c.currency = 'CNY' THEN 1 ELSE r.rate_to_cny END, 2) AS cny
+      FROM c ASOF LEFT JOIN r ON c.currency = r.currency AND CAST(c.claimed_at AS DATE) >= r.valid_from
+      LEFT JOIN work_order w ON c.work_order_id = w.work_order_id)
+SELECT company_id, month, CAST(count(*) AS BIGINT) AS claims,
+       CAST(count(*) - count(cny) AS BIGINT) AS unconverted_claims,
+       CAST(coalesce(sum(cny), 0) AS DECIMAL(18, 2)) AS total_cny
+FROM j GROUP BY company_id, month
+"""

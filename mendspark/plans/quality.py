@@ -117,8 +117,12 @@ def item_duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers linked by duplicate-candidate pairs, grouped into clusters named by the smallest id."""
     t = Tables(spark, base_dir)
-    master = master_ops.customer_master_init(t.customer_rev, t.company)
-    links = matching.near_duplicate_links(master, "customer_id", "name", ["company_id"], 1)
+    return duplicate_customer_clusters(master_ops.customer_master_init(t.customer_rev, t.company))
+
+
+def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
+    """Clusters of ``customers`` within a company whose names are at most one edit apart."""
+    links = matching.near_duplicate_links(customers, "customer_id", "name", ["company_id"], 1)
     return (clusters.connected_components(links, "left_id", "right_id")
             .select(F.col("id").alias("customer_id"), "cluster_id", "cluster_size"))
 

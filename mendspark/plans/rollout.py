@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mendspark.operators import master as master_ops
 from mendspark.operators import quality
 from mendspark.operators import rollout as ops
+from mendspark.operators.service import work_order_readiness
 from mendspark.plans.quality import (ENVIRONMENT_DIFF_COLUMNS, ITEM_TARGET_MAX_LENGTHS, ITEM_TARGET_RANGES,
                                      ITEM_TARGET_REQUIRED)
 from mendspark.session import new_run_dir
@@ -23,6 +24,8 @@ from mendspark.sources.storage import is_committed, publish_partitions, read_wri
 from mendspark.sources.tables import Tables
 
 GLOBAL_ON = dt.date(2022, 1, 10)
+PILOT_COMPANY = 2
+BEFORE_TRIAL, TRIAL_FROM, TRIAL_UNTIL = dt.datetime(2021, 6, 28), dt.datetime(2021, 10, 4), dt.datetime(2022, 1, 10)
 EXTRACT_AFTER = dt.datetime(2021, 10, 1)
 EXTRACT_UNTIL = dt.datetime(2021, 11, 1)
 LOAD_FIRST_UNTIL = dt.datetime(2021, 2, 1)
@@ -49,6 +52,13 @@ def rollout_readiness(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.rollout_readiness(t.company, customers, suppliers, rejected, t.work_order)
 
 
+def trial_run_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pilot company's service before and during its trial run, against all other companies."""
+    t = Tables(spark, base_dir)
+    return ops.trial_run_evaluation(t.work_order, work_order_readiness(t.process_event), t.complaint, PILOT_COMPANY,
+                                    (BEFORE_TRIAL, TRIAL_FROM), (TRIAL_FROM, TRIAL_UNTIL))
+
+
 def intake_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Work orders changed in October 2021 (half-open window)."""
     return intake.intake_extract(Tables(spark, base_dir).work_order, EXTRACT_AFTER, EXTRACT_UNTIL)
@@ -293,3 +303,23 @@ SELECT 'price', (SELECT count(*) FROM price_rev),
 
 
 MASTER_DATA_INIT_RUN_SQL = _init_run_sql()
+
+TRIAL_RUN_EVALUATION_SQL = """
+WITH e AS (SELECT work_order_id, min(ts) FILTER (WHERE step = 'accepted') AS accepted_at,
+                  min(ts) FILTER (WHERE step = 'prepared') AS prepared_at
+           FROM process_event GROUP BY work_order_id),
+o AS (SELECT w.company_id = 2 AS pilot, w.opened_at >= '2021-10-04' AS trial,
+             unnest([{'measure': 'accepted_1d', 'ok': e.accepted_at <= w.opened_at + INTERVAL 24 HOURS},
+                     {'measure': 'prepared_3d', 'ok': e.prepared_at <= w.opened_at + INTERVAL 72 HOURS},
+                     {'measure': 'closed_7d', 'ok': w.closed_at <= w.opened_at + INTERVAL 168 HOURS},
+                     {'measure': 'complained', 'ok': w.work_order_id IN (
+                         SELECT work_order_id FROM complaint WHERE work_order_id IS NOT NULL)}], recursive := true)
+      FROM work_order w LEFT JOIN e ON w.work_order_id = e.work_order_id
+      WHERE w.opened_at >= '2021-06-28' AND w.opened_at < '2022-01-10'),
+s AS (SELECT measure, avg(CAST(coalesce(ok, false) AS INTEGER)) FILTER (WHERE pilot AND NOT trial) AS pilot_before,
+             avg(CAST(coalesce(ok, false) AS INTEGER)) FILTER (WHERE pilot AND trial) AS pilot_trial,
+             avg(CAST(coalesce(ok, false) AS INTEGER)) FILTER (WHERE NOT pilot AND NOT trial) AS others_before,
+             avg(CAST(coalesce(ok, false) AS INTEGER)) FILTER (WHERE NOT pilot AND trial) AS others_trial
+      FROM o GROUP BY measure)
+SELECT *, round((pilot_trial - pilot_before) - (others_trial - others_before), 6) AS effect FROM s
+"""

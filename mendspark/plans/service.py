@@ -21,6 +21,8 @@ from mendspark.sources.tables import Tables
 # Reporting parameters: complaint deadline and the reference instant for open-item reports.
 COMPLAINT_DEADLINE = dt.timedelta(hours=48)
 REPORT_AS_OF = dt.datetime(2022, 7, 1)
+BACKLOG_DAYS = (dt.date(2021, 1, 1), dt.date(2022, 6, 30))
+FORECAST_MONTH = dt.date(2022, 5, 1)
 
 
 def dispatch_acceptance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,6 +98,24 @@ def heavy_hitter_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return mat.heavy_hitter_items(Tables(spark, base_dir).material_line)
 
 
+def material_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantity of every item that warehouses should expect to prepare in May 2022, next to April's."""
+    return (mat.material_demand_forecast(Tables(spark, base_dir).material_line, FORECAST_MONTH)
+            .withColumnRenamed("last_month_quantity", "april_quantity"))
+
+
+def repair_backlog_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open orders per company and day by whether acceptance, materials or both are still missing."""
+    t = Tables(spark, base_dir)
+    return wo.repair_backlog_daily(t.work_order, svc.work_order_readiness(t.process_event), *BACKLOG_DAYS)
+
+
+def complaint_handling_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of handling steps after a complaint, how common each is and how long it takes."""
+    t = Tables(spark, base_dir)
+    return comp.complaint_handling_paths(t.complaint, t.complaint_action)
+
+
 def open_work_order_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age profile of open orders per company on the reporting date."""
     return wo.open_work_order_aging(Tables(spark, base_dir).work_order, REPORT_AS_OF)
@@ -550,3 +570,41 @@ SELECT m.staff_id, m.month, CAST(m.actions AS BIGINT) AS actions, CAST(m.complai
        CAST(coalesce(f.first_responses, 0) AS BIGINT) AS first_responses
 FROM m LEFT JOIN f ON m.staff_id IS NOT DISTINCT FROM f.staff_id AND m.month IS NOT DISTINCT FROM f.month
 """
+
+COMPLAINT_HANDLING_PATHS_SQL = """
+WITH latest AS (SELECT a.action_id, arg_max(c.complaint_id, (c.recorded_at, c.complaint_id)) AS complaint_id
+                FROM complaint_action a JOIN complaint c ON a.customer_id = c.customer_id AND c.recorded_at <= a.acted_at
+                WHERE a.complaint_id IS NULL GROUP BY a.action_id),
+steps AS (SELECT coalesce(a.complaint_id, l.complaint_id) AS complaint_id, a.action_id, a.action_type, a.acted_at
+          FROM complaint_action a LEFT JOIN latest l ON a.action_id = l.action_id),
+handled AS (SELECT complaint_id, string_agg(action_type, ' > ' ORDER BY acted_at, action_id) AS path, max(acted_at) AS last_at
+            FROM steps GROUP BY complaint_id)
+SELECT h.path, CAST(count(*) AS BIGINT) AS complaints, count(*) / (SELECT count(*) FROM complaint) AS share,
+       avg(epoch_us(h.last_at) - epoch_us(c.recorded_at)) / 3600000000 AS avg_hours
+FROM complaint c LEFT JOIN handled h ON c.complaint_id = h.complaint_id GROUP BY h.path
+"""
+
+REPAIR_BACKLOG_DAILY_SQL = f"""
+WITH r AS ({WORK_ORDER_READINESS_SQL}),
+d AS (SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2022-06-30', INTERVAL 1 DAY)) AS DATE) AS day),
+o AS (SELECT w.company_id, d.day, coalesce(r.accepted_at < d.day + INTERVAL 1 DAY, false) AS a,
+             coalesce(r.prepared_at < d.day + INTERVAL 1 DAY, false) AS p
+      FROM work_order w JOIN d ON w.opened_at < d.day + INTERVAL 1 DAY
+           AND (w.closed_at IS NULL OR w.closed_at >= d.day + INTERVAL 1 DAY)
+      LEFT JOIN r ON w.work_order_id = r.work_order_id)
+SELECT company_id, day, CAST(count(*) AS BIGINT) AS open_orders,
+       CAST(count(*) FILTER (WHERE NOT a AND NOT p) AS BIGINT) AS awaiting_both,
+       CAST(count(*) FILTER (WHERE NOT a AND p) AS BIGINT) AS awaiting_acceptance,
+       CAST(count(*) FILTER (WHERE a AND NOT p) AS BIGINT) AS awaiting_materials,
+       CAST(count(*) FILTER (WHERE a AND p) AS BIGINT) AS ready
+FROM o GROUP BY company_id, day
+"""
+
+MATERIAL_DEMAND_FORECAST_SQL = """
+WITH i AS (SELECT DISTINCT item_id FROM material_line WHERE needed_on < '2022-05-01'),
+m AS (SELECT unnest(generate_series(DATE '2021-05-01', DATE '2022-04-01', INTERVAL 1 MONTH)) AS month),
+q AS (SELECT item_id, date_trunc('month', needed_on) AS month, sum(quantity) AS quantity FROM material_line GROUP BY ALL)
+SELECT i.item_id, CAST(coalesce(any_value(q.quantity) FILTER (WHERE m.month = '2022-04-01'), 0) AS BIGINT) AS april_quantity,
+       CAST(median(coalesce(q.quantity, 0)) AS DOUBLE) AS forecast_quantity
+FROM i CROSS JOIN m LEFT JOIN q ON i.item_id = q.item_id AND m.month = q.month GROUP BY i.item_id
+"""

@@ -45,6 +45,7 @@ SCHEMAS: dict[str, StructType] = {
                                 ("action_type", S), ("acted_at", T), ("staff_id", L), ("note", S)),
     "claim": _schema(("claim_id", S), ("work_order_id", L), ("amount", MONEY), ("currency", S),
                      ("category", S), ("claimed_at", T), ("submitted_by", L)),
+    "exchange_rate": _schema(("currency", S), ("valid_from", D), ("rate_to_cny", DecimalType(18, 6))),
 }
 
 

@@ -19,6 +19,7 @@ CASES = [
     (plans.claim_amount_outliers, plans.CLAIM_AMOUNT_OUTLIERS_SQL),
     (plans.reimbursement_rollup, plans.REIMBURSEMENT_ROLLUP_SQL),
     (plans.claim_timeliness_monthly, plans.CLAIM_TIMELINESS_MONTHLY_SQL),
+    (plans.claim_currency_normalized_totals, plans.CLAIM_CURRENCY_NORMALIZED_TOTALS_SQL),
 ]
 
 

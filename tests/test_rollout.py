@@ -14,7 +14,7 @@ from mendspark.sources.tables import SCHEMAS
 from tests.conftest import assert_matches_sql, duckdb_rows, normalize_rows
 
 NAMES = ["rollout_route", "rollout_summary", "rollout_readiness", "intake_extract", "intake_incremental_load",
-         "work_order_intake", "golive_cutover", "master_data_init_run"]
+         "work_order_intake", "golive_cutover", "master_data_init_run", "trial_run_evaluation"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -23,7 +23,7 @@ NAMES = ["dispatch_acceptance", "work_order_readiness", "late_event_report", "te
          "work_order_status_snapshot", "customer_service_profile", "company_daily_kpi",
          "complaint_rate_by_company", "claim_vs_material_cost", "complaint_followup", "complaint_backlog",
          "complaint_sla_monthly", "repeat_complaint_customers", "unmatched_complaint_actions", "complaint_staff_monthly",
-         "complaint_keyword_counts"]
+         "complaint_keyword_counts", "complaint_handling_paths", "repair_backlog_daily", "material_demand_forecast"]
 
 
 @pytest.mark.parametrize("name", NAMES)
