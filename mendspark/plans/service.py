@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mendspark.operators import complaints as comp
 from mendspark.operators import materials as mat
@@ -22,6 +23,7 @@ from mendspark.sources.tables import Tables
 COMPLAINT_DEADLINE = dt.timedelta(hours=48)
 REPORT_AS_OF = dt.datetime(2022, 7, 1)
 BACKLOG_DAYS = (dt.date(2021, 1, 1), dt.date(2022, 6, 30))
+PARTS = "parts"
 FORECAST_MONTH = dt.date(2022, 5, 1)
 
 
@@ -183,8 +185,9 @@ def complaint_rate_by_company(spark: SparkSession, base_dir: str) -> DataFrame:
 def claim_vs_material_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claimed parts reimbursement against priced material cost per order."""
     t = Tables(spark, base_dir)
-    cost = work_order_material_cost(price_lookup(t.material_line, price_master_init(t.price_rev)))
-    return claim_vs_cost(t.claim, cost)
+    claimed = t.claim.where(F.col("category") == PARTS)
+    lines = t.material_line.join(claimed, "work_order_id", "left_semi")  # only these orders are priced
+    return claim_vs_cost(t.claim, work_order_material_cost(price_lookup(lines, price_master_init(t.price_rev))), PARTS)
 
 
 def complaint_followup(spark: SparkSession, base_dir: str) -> DataFrame:

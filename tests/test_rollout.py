@@ -8,6 +8,8 @@ import pytest
 
 from mendspark.operators import rollout as ops
 from mendspark.plans import rollout as plans
+from mendspark.plans.master import CUSTOMER_APPLY_CHANGES_SQL
+from mendspark.plans.quality import ENVIRONMENT_DIFF_CUSTOMERS_SQL, TARGET_FIT_CHECK_ITEMS_SQL
 from mendspark.session import new_run_dir
 from mendspark.sources.storage import is_committed
 from mendspark.sources.tables import SCHEMAS
@@ -56,8 +58,10 @@ def test_golive_restart_reruns_only_unfinished_steps(spark, sf001):
     summary = plans.run_golive_cutover(spark, sf001, out)
     _, want = duckdb_rows(sf001, plans.ROLLOUT_SUMMARY_SQL)
     assert normalize_rows(summary.collect()) == normalize_rows(want)
-    for step in ("fit_check", "customer_caught_up", "environment_diff", "routed", "summary"):
-        assert is_committed(spark, f"{out}/{step}")
+    written = {"fit_check": TARGET_FIT_CHECK_ITEMS_SQL, "customer_caught_up": CUSTOMER_APPLY_CHANGES_SQL,
+               "environment_diff": ENVIRONMENT_DIFF_CUSTOMERS_SQL, "routed": plans.ROLLOUT_ROUTE_SQL}
+    for step, sql in written.items():
+        assert_matches_sql(spark.read.parquet(f"{out}/{step}"), sf001, sql)
 
 
 def test_master_init_restart_duplicates_nothing(spark, sf001):
