@@ -7,6 +7,9 @@ a template keeps a line's constant tokens and leaves its variable fields open:
 * in lines of at least ``FIELD_TOKENS`` tokens, any third of the positions after the leading tokens may be fields
   too.  Each line has one template per third, so two lines that differ only there meet in it.
 
+Short lines also meet by chance, so one alone must recur often.  Together with a neighbouring line it is recognized
+like a long line, so that copied lists, addresses and verse go as a whole.
+
 Templates are hashes, so finding those that recur is a grouped minimum, combined before the shuffle however common
 a line is.
 """
@@ -21,7 +24,7 @@ from mendspark.session import shared_dir
 
 LEADING_TOKENS = 2
 FIELD_TOKENS = 12
-# A template recurs from this many lines in two or more documents on; short lines also meet by chance.
+# A template recurs from this many lines in two or more documents on; the higher number is for short lines alone.
 SHORT_TOKENS, SHORT_RECURS, RECURS = 8, 10, 2
 
 
@@ -40,8 +43,44 @@ def templates(line: Column) -> Column:
     return let(words(line), keys)
 
 
+def _place(text_hash: Column, position: Column) -> Column:
+    """Names one line of one text, where the line's own hash would name all its repetitions."""
+    return F.xxhash64(text_hash, position)
+
+
+def _keys(text: Column) -> Column:
+    """All templates of a text with what to drop if they recur, as array<struct<template, hash, short>>.
+
+    Each distinct line has its own templates, and ``hash`` is the line's.  Each short line also has templates with the
+    line before and the line after it, lines without words left out; ``hash`` is then its place.
+    """
+    none = F.array().cast("array<struct<template:bigint,hash:bigint,short:boolean>>")
+    key = lambda template, hash, short: F.struct(template.alias("template"), hash.alias("hash"), short.alias("short"))
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
+        F.xxhash64(line).alias("hash"), i.alias("position"), (F.size(words(line)) < SHORT_TOKENS).alias("short"),
+        templates(line).alias("templates"))), lambda line: F.size(line.templates) > 0)
+
+    def alone(found: Column) -> Column:
+        distinct = let(F.sort_array(found), lambda ordered: F.filter(ordered, lambda line, i: (i == 0) | (
+            F.get(ordered, i - 1).hash != line.hash)))
+        return F.flatten(F.transform(distinct, lambda line: F.transform(
+            line.templates, lambda t: key(t, line.hash, line.short))))
+
+    def with_neighbours(found: Column, text_hash: Column) -> Column:
+        def pairs(line: Column, i: Column) -> Column:
+            own, place = line.templates[0], _place(text_hash, line.position)
+            before = F.transform(F.get(found, i - 1).templates, lambda t: key(F.xxhash64(t, own), place, F.lit(False)))
+            after = F.transform(F.get(found, i + 1).templates, lambda t: key(F.xxhash64(own, t), place, F.lit(False)))
+            return F.when(line.short, F.concat(F.coalesce(before, none), F.coalesce(after, none))).otherwise(none)
+
+        return F.flatten(F.transform(found, pairs))
+
+    return let(lines, lambda found: let(F.xxhash64(text), lambda text_hash: F.concat(
+        alone(found), with_neighbours(found, text_hash))))
+
+
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, lines)``: hashes of the lines to drop from each document that has any.
+    """``(doc_id, lines)``: hashes of the lines, or of their places, to drop from each document that has any.
 
     The document with the smallest doc_id keeps its line, so that a passage copied into many documents survives
     once.  Lines that repeat only inside one document stay.  Rows with equal doc_ids count as one document, and
@@ -49,10 +88,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     """
     shared_dir(documents.sparkSession)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
-    lines = (documents.select(doc, F.explode(F.array_distinct(F.split(or_empty(F.col("text")), "\n"))).alias("line"))
-             .select("doc", F.xxhash64("line").alias("hash"),
-                     (F.size(words(F.col("line"))) < SHORT_TOKENS).alias("short"),
-                     F.explode(templates(F.col("line"))).alias("template"))).checkpoint()
+    lines = documents.select(doc, F.inline(_keys(or_empty(F.col("text"))))).checkpoint()
     recurring = (lines.groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first"),
                                                F.max("doc").alias("last"), F.max("short").alias("short"))
                  .where(F.col("first") != F.col("last"))
@@ -70,7 +106,8 @@ def drop_recurring_lines(documents: DataFrame, count_as: str | None = None) -> D
     rows = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"),
                                                                   F.lit(-(1 << 63))).alias("doc"))
     all_lines = F.split(F.col("row.text"), "\n")
-    left = F.filter(all_lines, lambda line: ~F.array_contains("lines", F.xxhash64(line)))
+    left = let(F.xxhash64("row.text"), lambda text_hash: F.filter(all_lines, lambda line, i: ~(
+        F.array_contains("lines", F.xxhash64(line)) | F.array_contains("lines", _place(text_hash, i)))))
     cut = rows.join(recurring_lines(documents), "doc", "left").select(
         "row", F.when(F.col("lines").isNull(), F.struct(F.col("row.text").alias("text"), F.lit(0).alias("n_dropped")))
         .otherwise(let(left, lambda kept: F.struct(F.array_join(kept, "\n").alias("text"),

@@ -29,6 +29,18 @@ def test_frequent_short_lines_go(spark):
     assert texts_after(spark, ["Read more"] * 12) == ["Read more", *[""] * 11]
 
 
+def test_copied_passages_of_short_lines_go(spark):
+    verse = "The owl sat still\nThe moon was high\n\nAnd no one came"
+    texts = [f"Some verse\n{verse}", f"{verse}\nMy own last line\nThe owl sat still", "The moon was high\nSomething else"]
+    assert texts_after(spark, texts) == [texts[0], "\nMy own last line\nThe owl sat still", texts[2]]
+
+
+def test_copies_keep_no_short_lines(spark):
+    text = f"News\n{NOTICE.format('3 May 2010')}\nRead more"
+    edited = f"News\n{NOTICE.format('3 May 2010').replace('town', 'city')}\nRead more"
+    assert texts_after(spark, [text, text, edited]) == [text, "", ""]
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = drop_recurring_lines(odd_documents)
     assert found.columns == odd_documents.columns
