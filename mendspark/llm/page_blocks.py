@@ -10,12 +10,17 @@ from typing import NamedTuple
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements whose content is never text of the page.
-_HIDDEN = "head|script|style|noscript|template|textarea|select|svg|iframe|object"
+# Elements whose content is never text of the page.  Without their end tag they take the rest of it, as in browsers.
+_HIDDEN = "title|script|style|noscript|template|textarea|select|iframe|object"
+# Tags of the page that end a drawing left open; inside a foreignObject they belong to the drawing.
+_ENDS_SVG = ("article|aside|blockquote|body|br|center|div|dl|footer|form|h[1-6]|header|hr|img|li|main|nav|ol|p|pre|section|span|"
+             "table|t[dr]|ul")
 # Tags that end by themselves when another of the same kind, or any block after a paragraph, begins.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)
+    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)
+    |<(?P<svg>svg)(?=[\s/>])[^>]*+>(?:(?<=/>)|(?:[^<]++|<foreignObject\b.*?(?:</foreignObject\s*>|(?=</svg\s*>)|\Z)
+        |<(?!/svg\s*>|/?(?:{_ENDS_SVG})[\s/>]))*+(?:</svg\s*>)?)
     |<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |</?[a-zA-Z!?][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -58,7 +63,7 @@ def blocks(page: str) -> list[Block]:
         at = markup.end()
         tag = (markup["tag"] or "").lower()
         if not tag:
-            if markup["hidden"]:
+            if markup["hidden"] or markup["svg"]:
                 end_block()
             continue
         if tag in INLINE:
@@ -76,7 +81,8 @@ def blocks(page: str) -> list[Block]:
             continue
         if names and (names[-1] == "p" or names[-1] == tag and tag in SELF_ENDING):
             open_tags.pop()
-        if tag not in VOID and not markup["attributes"].endswith("/"):
+        # A head may lack its end tag; as all text in it is hidden by itself, nothing needs to know where it ends.
+        if tag != "head" and tag not in VOID and not markup["attributes"].endswith("/"):
             open_tags.append((tag, _step(tag, markup["attributes"])))
     parts.append(page[at:])
     end_block()

@@ -27,6 +27,14 @@ def test_blocks():
     assert blocks("") == blocks("<p> </p><!-- open") == blocks("<script>never closed") == []
 
 
+@pytest.mark.parametrize("before", [
+    "<head><meta charset=utf-8><title>Hidden</title><style>p{}</style><body>", "<head><title>Hidden</title>",
+    "<head><title>Hidden</title></head><body>", "<svg class='icon' />", "<svg><path d='M0 0'/><text>Hidden</text>",
+    "<svg><text>Hidden</text><foreignObject><p>Hidden</p></foreignObject></svg>"])
+def test_hidden_elements_end_before_the_text(before):
+    assert [b.text for b in blocks(f"<html>{before}<p>Shown</p><svg><text>Hidden</text></svg><p>Too</p>")] == ["Shown", "Too"]
+
+
 def test_articles_of_the_sample_pages(spark, sf001, model):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     rows = main_text.extract(pages, model).join(pages.select("page_id", "html"), "page_id").collect()
