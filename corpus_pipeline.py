@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendspark.llm import jobs, line_templates, mixing, quality_model, simhash
+from mendspark.llm.text import or_empty
 from mendspark.session import new_run_dir
 
 
@@ -26,9 +27,19 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates; rows without a doc_id are left out."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates: that with the smallest doc_id, then text hash.
+
+    Groups follow from the texts alone, so rows without a doc_id, or with one that other texts have too, stay if nothing
+    resembles them.  A row with a doc_id goes before one without.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(or_empty(F.col("text"))).alias("text_hash"))
+    groups = simhash.near_duplicates(rows.select(F.col("text_hash").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("text_hash"), "component_id").distinct()
+    first = rows.groupBy("text_hash").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")).alias("id"))
+    kept = (first.join(groups, "text_hash").groupBy("component_id").agg(F.min(F.struct("id", "text_hash")).alias("kept"))
+            .select(F.col("kept.id.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash")))
+    same = (F.col("text_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["text_hash"]).select("row.*")
 
 
 def sample_to_target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
