@@ -2,17 +2,18 @@
 
 Token weights live in a table with one row per occurring (source, language, topic) cell.  Each round scales the
 cells to the target shares of one marginal after the other until all hold.  A document's probability follows from
-its cell's weight.  Cells are many fewer than documents but not bounded, so the fitting is sums over windows of them.
+its cell's weight.  Cells are many fewer than documents but not bounded, and most may share a topic, so a marginal is
+summed up before the shuffle and its few sums are joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mendspark.functions.joins import broadcast_if_small
+from mendspark.functions.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from mendspark.llm.text import or_empty
-from mendspark.session import shared_dir
+from mendspark.session import shared_dir, stored
 
 MARGINALS = ("source", "lang", "topic")
 # Target shares are the present ones to this power: below 1, small sources gain and large ones give way.
@@ -38,6 +39,12 @@ def topic(text: Column) -> Column:
     return found.otherwise("general")
 
 
+def with_marginal(cells: DataFrame, marginal: str, value: Column, few: bool) -> DataFrame:
+    """``cells`` with the aggregate ``value`` over all cells of the same ``marginal``; ``few`` values are broadcast."""
+    found = cells.groupBy(F.col(marginal).alias("same")).agg(value)
+    return cells.join(F.broadcast(found) if few else found, F.col(marginal).eqNullSafe(F.col("same"))).drop("same")
+
+
 def rake(cells: DataFrame, marginals=MARGINALS, flatten: float = FLATTEN, max_rounds: int = MAX_ROUNDS,
          tolerance: float = TOLERANCE) -> DataFrame:
     """``cells`` (marginal columns and ``tokens``) with ``weight``: tokens scaled to the target marginals.
@@ -47,18 +54,21 @@ def rake(cells: DataFrame, marginals=MARGINALS, flatten: float = FLATTEN, max_ro
     """
     shared_dir(cells.sparkSession)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    tokens_of = {m: F.sum("tokens").over(Window.partitionBy(m)) for m in marginals}
-    goals = {m: cells.groupBy(m).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("g")).agg(F.sum("g")).first()[0] or 1
-             for m in marginals}
-    fitted = cells.select(*marginals, "tokens", F.col("tokens").cast("double").alias("weight"), *(
-        (F.pow(tokens_of[m], F.lit(flatten)) / goals[m] * total).alias(f"goal_{m}") for m in marginals)).checkpoint()
+    fitted = cells.select(*marginals, "tokens", F.col("tokens").cast("double").alias("weight"))
+    few = {}
+    for m in marginals:
+        goal = F.pow(F.sum("tokens"), F.lit(flatten))
+        goals, values = cells.groupBy(m).agg(goal.alias("g")).agg(F.sum("g"), F.count(F.lit(1))).first()
+        few[m] = values <= BROADCAST_ROW_LIMIT
+        fitted = with_marginal(fitted, m, (goal / (goals or 1) * total).alias(f"goal_{m}"), few[m])
+    fitted = stored(fitted, "mixing")
     for _ in range(max_rounds):
         off = F.lit(0.0)
         for m in marginals:
-            fitted = fitted.withColumn(f"by_{m}", F.col(f"goal_{m}") / F.sum("weight").over(Window.partitionBy(m)))
+            fitted = with_marginal(fitted, m, (F.max(f"goal_{m}") / F.sum("weight")).alias(f"by_{m}"), few[m])
             fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"by_{m}"))
             off = F.greatest(off, F.abs(F.col(f"by_{m}") - 1))
-        fitted = fitted.withColumn("off", off).drop(*(f"by_{m}" for m in marginals)).checkpoint()
+        fitted = stored(fitted.withColumn("off", off).drop(*(f"by_{m}" for m in marginals)), "mixing")
         if (fitted.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
     return fitted.select(*marginals, "tokens", "weight")

@@ -19,6 +19,14 @@ def test_raked_weights_meet_every_marginal(spark):
             assert share == pytest.approx(goal[value] / sum(goal.values()), rel=0.01)
 
 
+def test_cells_of_one_topic_are_summed_before_the_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(mixing, "stored", lambda df, job: plans.append(df._jdf.queryExecution().toString()) or df.localCheckpoint())
+    cells = spark.range(1000).selectExpr("concat('host', id) source", "'en' lang", "'general' topic", "id + 1 tokens")
+    assert mixing.rake(cells).count() == 1000
+    assert plans and all("partial_sum" in plan and "Window" not in plan for plan in plans)
+
+
 def test_sample_keeps_the_wanted_tokens_in_expectation(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     found = mixing.sampling_probabilities(documents, keep_tokens=0.5)
