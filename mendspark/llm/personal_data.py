@@ -5,6 +5,7 @@ unusual spellings and credentials.  Generators propose such spans generously, ov
 Gradient-boosted trees judge a candidate by its format and the words before it; they learn from the corpus itself,
 where rule matches and values assigned to credential names are examples, and candidates that fail every check are
 counterexamples.  A threshold per kind, calibrated on documents kept out of training, selects the redactions.
+Values assigned to credential names are redacted whatever their format, as passwords have none to learn.
 
 Candidates enter training as counts per combination of features.  There are at most ``2 ** len(FEATURES)`` of these
 for each kind, so the model covers the whole corpus and yet trains on a small table, and applying it is a look-up.
@@ -46,7 +47,13 @@ GENERATORS = {
 # What every match of a kind holds; texts without it need no search.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 GENERATOR_SIGNS = {"email": "at", "card": "", "phone": ")", "key": ""}
-CREDENTIAL_BEFORE = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\x20\"']*[=:][\x20\"']*$"
+CREDENTIAL = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\x20\"']*[=:]"
+CREDENTIAL_BEFORE = rf"{CREDENTIAL}[\x20\"']*$"
+# Java bounds what a look-behind may repeat.
+_ASSIGNED = r"(?<=(?:password|passwd|secret|token|api[_-]?key)[\x20\"']{0,4}[=:]\x20{0,8}"
+# A quoted value up to its closing quote, any other up to white space or a quote that ends a word.
+CREDENTIAL_VALUE = (rf"(?i){_ASSIGNED}\")(?:[^\"\\\n]|\\.)++(?=\")|{_ASSIGNED}')(?:[^'\\\n]|\\.)++(?=')"
+                    rf"|{_ASSIGNED}[\"']?)[^\s\"']++(?:'(?=[A-Za-z0-9])[^\s\"']++)*+")
 CONTACT_BEFORE = r"(?i)(?:phone|tel|fax|call|mail|contact|card)[^A-Za-z]*$"
 
 
@@ -118,7 +125,7 @@ def _code(span: Column) -> Column:
 
 
 def with_spans(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and, per kind, rule matches and generated candidates of ``text``."""
+    """``doc_id``, per kind rule matches and generated candidates of ``text``, and values ``assigned`` to credentials."""
     texts = documents.select("doc_id", or_empty(F.col("text")).alias("text")).withColumn(
         "digits", F.col("text").rlike("[0-9]"))
 
@@ -135,7 +142,9 @@ def with_spans(documents: DataFrame) -> DataFrame:
 
     return texts.select("doc_id", *(found(kind, rule, SIGNS[kind], CHECKS[kind]).alias(f"base_{kind}")
                                     for kind, rule in RULES.items()),
-                        *(candidates(kind).alias(f"more_{kind}") for kind in GENERATORS))
+                        *(candidates(kind).alias(f"more_{kind}") for kind in GENERATORS),
+                        F.when(F.col("text").rlike(CREDENTIAL), matches(F.col("text"), CREDENTIAL_VALUE)).otherwise(
+                            F.array()).alias("assigned"))
 
 
 def learn_redactions(found: DataFrame, precision: float = PRECISION) -> dict[str, list[int]]:
@@ -188,9 +197,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
                                                       s.end.alias("end")))
 
     base = F.concat(*(spans(kind, f"base_{kind}") for kind in RULES))
-    more = [spans(kind, F.filter(f"more_{kind}", lambda s: s.code.isin(redacted[kind])))
+    within = lambda s: F.exists("assigned", lambda a: (a.start <= s.start) & (s.end <= a.end))
+    more = [spans(kind, F.filter(f"more_{kind}", lambda s: s.code.isin(redacted[kind]) & ~within(s)))
             for kind in GENERATORS if redacted.get(kind)]
-    located = found.select("doc_id", base.alias("base"), (F.concat(*more) if more else F.array()).cast(
+    located = found.select("doc_id", base.alias("base"), F.concat(spans("key", "assigned"), *more).cast(
         "array<struct<kind:int,start:int,end:int>>").alias("more"))
     new = F.filter("more", lambda m: ~F.exists("base", lambda b: (b.start < m.end) & (m.start < b.end)))
     return located.select("doc_id", "base", F.when(F.size("more") == 0, F.col("base")).otherwise(

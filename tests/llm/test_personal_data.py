@@ -55,6 +55,15 @@ def test_learned_spans_add_what_rules_miss(spark):
     assert all(set(r.base) <= set(r.spans) for r in rows.values())
 
 
+def test_any_value_of_a_credential_is_found(spark):
+    cases = [('password = "Summer2024!" # old', "Summer2024!"), ("passwd: hunter", "hunter"), ("{'api_key': 'it is \\'me\\''}", "it is \\'me\\'"),
+             ("SECRET=sk-ab.c/d+e== next", "sk-ab.c/d+e=="), ("token=0123456789abcdef0123", "0123456789abcdef0123"), ("the password is safe", None)]
+    rows = personal_data.find_personal_data(spark.createDataFrame(rows_of([text for text, _ in cases]), SCHEMA)).collect()
+    for row in rows:
+        text, value = cases[row.doc_id - 1]
+        assert [(KINDS[s.kind], text[s.start:s.end]) for s in row.spans] == ([("key", value)] if value else [])
+
+
 def test_redaction_replaces_spans(spark):
     df = spark.createDataFrame([("Mail ann@example.org or call!", [(0, 5, 20), (3, 10, 20), (1, 24, 28)])],
                                "text string, spans array<struct<kind:int,start:int,end:int>>")
