@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendspark.llm import (line_templates, main_text, mixing, packing, personal_data, quality_model, quality_rules,
-                           simhash, web_archive, winnowing)
+from mendspark.llm import (line_templates, main_text, minhash, mixing, packing, personal_data, quality_model, quality_rules,
+                           simhash, web_archive, whitening, winnowing)
 from mendspark.llm.text import unsigned_hex
 from mendspark.session import new_run_dir
 
@@ -98,3 +98,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, base_dir, "pages")
     return main_text.extract(pages, main_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of documents that share most of its word shingles, and whether it stands for the group."""
+    return minhash.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the main directions of their spread, scaled to equal variance."""
+    return whitening.whiten(_table(spark, base_dir, "embeddings"))
