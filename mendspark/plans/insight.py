@@ -7,12 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendspark.operators import change_points, price_history, process
+from mendspark.operators import activity, assignment, change_points, price_history, process
+from mendspark.operators.workorders import status_norm
 from mendspark.plans.master import PRICE_SHEET_LOAD_SQL
+from mendspark.session import new_run_dir
+from mendspark.sources.storage import is_committed
 from mendspark.sources.tables import Tables
 
 REPORT_AS_OF = dt.datetime(2022, 7, 1)
 HISTORY = (dt.date(2021, 1, 1), dt.date(2022, 6, 30))
+PERIOD_LENGTHS = (7, 30, 365)
+ORDERS_PER_TECHNICIAN = 10
 
 
 def repair_time_survival(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,6 +45,33 @@ def complaint_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_points.steady_periods(complaints, "company_id", "day", *HISTORY, "complaints")
 
 
+def order_technician_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Waiting orders, assigned to technicians who know the customer as far as their capacity allows."""
+    t = Tables(spark, base_dir)
+    accepted = t.process_event.where("step = 'accepted'").select("work_order_id")
+    waiting = t.work_order.where(status_norm() == "open").join(accepted, "work_order_id", "left_anti")
+    return assignment.assign_to_known_technicians(waiting, t.work_order, t.process_event, ORDERS_PER_TECHNICIAN)
+
+
+def add_daily_summaries(work_order: DataFrame, path: str) -> DataFrame:
+    """Append the summaries of days after the last stored one to ``path``; return all of them.
+
+    Stored summaries stay as they are.  Call it once a day is over: orders that come later for a stored day don't count.
+    """
+    spark, days = work_order.sparkSession, work_order.where("opened_at IS NOT NULL")
+    if is_committed(spark, path):
+        last = spark.read.parquet(path).agg({"day": "max"}).first()[0]
+        days = days.where(F.to_date("opened_at") > F.lit(last)) if last else days
+    activity.daily_summaries(days).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def distinct_customers_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and distinct customers per company in the 7, 30 and 365 days up to each day, from stored daily summaries."""
+    summaries = add_daily_summaries(Tables(spark, base_dir).work_order, f"{new_run_dir(spark, 'daily_summaries')}/summary")
+    return activity.customers_per_period(summaries, *HISTORY, PERIOD_LENGTHS)
+
+
 # ------------------------------------------------------------------------------- reference SQL
 
 REPAIR_TIME_SURVIVAL_SQL = """

@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendspark.operators import clusters, matching, quality
+from mendspark.operators import clusters, matching, quality, range_diff
 from mendspark.operators import master as master_ops
+from mendspark.sources.storage import read_written, write_table
 from mendspark.sources.tables import Tables
 
 ID_RANGE = (1, 2_147_483_647)
@@ -91,6 +92,19 @@ def environment_diff_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.environment_diff(production, initial, "customer_id", ENVIRONMENT_DIFF_COLUMNS)
 
 
+def run_environment_range_diff(production: DataFrame, test: DataFrame, out_dir: str) -> DataFrame:
+    """Ranges of order ids in which two environments' work orders differ, and how many orders do.
+
+    Stores each environment's range summaries under ``out_dir``; orders are compared only where these differ.
+    """
+    stored = []
+    for name, orders in (("production", production), ("test", test)):
+        path, summaries = f"{out_dir}/summary_{name}", range_diff.range_summaries(orders, "work_order_id")
+        write_table(summaries, path, ["width"])
+        stored.append(read_written(orders.sparkSession, path, summaries.schema))
+    return range_diff.range_diff(production, test, range_diff.differing_ranges(*stored), "work_order_id", "differing_orders")
+
+
 def customer_duplicate_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Possible duplicate customers within a company: names at most one edit apart."""
     t = Tables(spark, base_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import itertools
 import math
@@ -10,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mendspark.operators import change_points, process
+from mendspark.operators import assignment, change_points, process
 from mendspark.plans import insight
+from mendspark.session import new_run_dir
 from mendspark.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_matches_sql
 
@@ -106,3 +108,91 @@ def test_complaint_periods_hold_all_counted_complaints(spark, sf001):
     assert found.agg(F.sum("complaints")).first()[0] == counted > 0
     days = found.groupBy("company_id").agg(F.sum(F.datediff("last_day", "first_day") + 1).alias("days"))
     assert days.where("days <> 546").count() == 0
+
+
+def largest_assignment(candidates: dict[int, list[int]], capacity: int) -> int:
+    """How many orders can be assigned at most, by searching a chain of moves for each."""
+    held: dict[int, list[int]] = {}
+
+    def place(order: int, tried: set[int]) -> bool:
+        for worker in candidates[order]:
+            if worker in tried:
+                continue
+            tried.add(worker)
+            mine = held.setdefault(worker, [])
+            if len(mine) < capacity:
+                mine.append(order)
+                return True
+            for k, other in enumerate(mine):
+                if place(other, tried):
+                    mine[k] = order
+                    return True
+        return False
+
+    return sum(place(order, set()) for order in candidates)
+
+
+def check_assignment(found, candidates: dict[int, list[int]], capacity: int) -> None:
+    assigned = {row[0]: row[1] for row in found}
+    assert len(assigned) == len(found) and all(worker in candidates[order] for order, worker in assigned.items())
+    assert max(collections.Counter(assigned.values()).values(), default=0) <= capacity
+    assert len(assigned) >= int(0.99 * largest_assignment(candidates, capacity))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_auction_assigns_nearly_as_many_as_possible(spark, seed):
+    random = np.random.default_rng(seed)
+    known = {g: random.choice(40, random.integers(1, 4), replace=False, p=np.arange(1, 41) / 820).tolist() for g in range(150)}
+    known[0] = [0]  # a third of all orders belong to one customer, whom one technician knows
+    orders = [(k, 0 if k % 3 == 0 else int(random.integers(1, 160))) for k in range(300)]
+    found = assignment.assign(spark.createDataFrame(orders, "`order` long, `group` long"),
+                              spark.createDataFrame([(g, w) for g, ws in known.items() for w in ws], "`group` long, worker long"), 5)
+    check_assignment(found.collect(), {k: known.get(g, []) for k, g in orders}, 5)
+
+
+def test_auction_moves_orders_along_a_chain(spark):
+    # Technician k knows customers k and k + 1: only one assignment serves all, and it forces every choice.
+    orders = spark.createDataFrame([(k, k) for k in range(9)], "`order` long, `group` long")
+    knows = spark.createDataFrame([(k, k - 1) for k in range(1, 9)] + [(k, k) for k in range(9)], "`group` long, worker long")
+    assert assignment.assign(orders, knows, 1).count() == 9
+    assert assignment.assign(orders, knows.limit(0), 1).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_waiting_orders_go_to_technicians_who_know_the_customer(spark, data_root, folder):
+    t, found = Tables(spark, f"{data_root}/{folder}"), insight.order_technician_matching(spark, f"{data_root}/{folder}").collect()
+    accepted = t.process_event.where("step = 'accepted'").select("work_order_id", "operator_id").distinct().toPandas()
+    orders = t.work_order.selectExpr("work_order_id", "customer_id", "lower(trim(status)) = 'open' AS open").toPandas()
+    knows = accepted.dropna().merge(orders).groupby("customer_id")["operator_id"].agg(lambda ids: sorted(set(ids)))
+    waiting = orders[orders["open"] & ~orders["work_order_id"].isin(accepted["work_order_id"])]
+    candidates = {row.work_order_id: knows.get(row.customer_id, []) for row in waiting.itertuples()}
+    assert {row.work_order_id: row.candidates for row in found} == {order: len(ids) for order, ids in candidates.items()}
+    check_assignment([(row.work_order_id, row.operator_id) for row in found if row.operator_id is not None], candidates, 10)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customers_of_any_period_are_close_to_exact(spark, data_root, folder):
+    orders = Tables(spark, f"{data_root}/{folder}").work_order.selectExpr("company_id", "customer_id", "to_date(opened_at) AS day").toPandas()
+    found = insight.distinct_customers_any_period(spark, f"{data_root}/{folder}").toPandas()
+    days = [insight.HISTORY[0] + dt.timedelta(d) for d in range(546)]
+    want = {}
+    for company, rows in [(None, orders), *orders.groupby("company_id")]:
+        at = np.array([(d - days[0]).days for d in rows["day"]])
+        for end, length in itertools.product(range(546), (7, 30, 365)):
+            kept = rows["customer_id"].to_numpy()[(at <= end) & (at > end - length)]
+            if len(kept):
+                want[company, days[end], length] = len(kept), len(set(kept))
+    got = {(None if math.isnan(row.company_id) else int(row.company_id), row.day, row.period_days): row for row in found.itertuples()}
+    assert got.keys() == want.keys() and len(got) == len(found)
+    for key, (count, customers) in want.items():
+        assert got[key].orders == count and abs(got[key].est_customers - customers) <= max(2, 0.05 * customers)
+
+
+def test_a_later_day_leaves_stored_summaries_alone(spark, sf0001):
+    path, orders = f"{new_run_dir(spark, 'test_summaries')}/summary", Tables(spark, sf0001).work_order
+    first = insight.add_daily_summaries(orders.where("opened_at < '2021-06-01'"), path).collect()
+    files = set(spark.read.parquet(path).inputFiles())
+    everything = insight.add_daily_summaries(orders, path)
+    assert files < set(everything.inputFiles()) and len(everything.where("day < '2021-06-01'").collect()) == len(first)
+    assert everything.agg(F.sum("orders")).first()[0] == orders.count()
+    assert insight.add_daily_summaries(orders, path).count() == everything.count()
