@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendspark.operators import activity, assignment, change_points, price_history, process
+from mendspark.operators import activity, assignment, change_points, kits, price_history, process
 from mendspark.operators.workorders import status_norm
 from mendspark.plans.master import PRICE_SHEET_LOAD_SQL
 from mendspark.session import new_run_dir
@@ -53,6 +53,11 @@ def order_technician_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     return assignment.assign_to_known_technicians(waiting, t.work_order, t.process_event, ORDERS_PER_TECHNICIAN)
 
 
+def material_kits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of three or more items that were requested together on three or more orders."""
+    return kits.material_kits(Tables(spark, base_dir).material_line)
+
+
 def add_daily_summaries(work_order: DataFrame, path: str) -> DataFrame:
     """Append the summaries of days after the last stored one to ``path``; return all of them.
 
