@@ -17,8 +17,7 @@ from mendspark.llm.text import unsigned_hex
 from mendspark.session import new_run_dir
 
 GOOD_SCORE = 0.3
-# The vocabulary sequences are packed with, and the ids of its special tokens.
-VOCABULARY, SPECIAL_TOKENS = "byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256}
+TOKENIZER = "byte_bpe_50k.json"  # that sequences are packed with
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,9 +25,9 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """``documents`` packed with a vocabulary file from ``tokenizers``, by default the folder TOKENIZER_DIR names."""
+    """``documents`` packed with a tokenizer file from ``tokenizers``, by default the folder TOKENIZER_DIR names."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return packing.pack(documents, os.path.join(folder, VOCABULARY), SPECIAL_TOKENS)
+    return packing.pack(documents, os.path.join(folder, TOKENIZER))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

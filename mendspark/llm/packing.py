@@ -16,7 +16,7 @@ The plan follows the linear grouping scheme of de la Vega and Lueker (1981):
 
 from __future__ import annotations
 
-import base64
+import json
 import re
 import zlib
 from array import array
@@ -42,21 +42,42 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
+LONG_CHUNK = 100_000
+
+
+def _bytes_by_character() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from U+0100 on."""
+    own = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [byte for byte in range(256) if byte not in own]
+    return {chr(byte): byte for byte in own} | {chr(256 + k): byte for k, byte in enumerate(others)}
+
+
 class ChunkEncoder(dict):
     """Token ids of texts as little-endian 32-bit integers, remembering the chunks between white space.
 
-    ``ranks`` is a file of base64 tokens and their ids.  Encoding a chunk once and looking it up afterwards gives the
-    ids of encoding whole texts, several times faster.  The strings of ``special`` tokens stand for these tokens.
+    ``tokenizer`` is the JSON file of a byte-level BPE tokenizer.  Encoding a chunk once and looking it up afterwards gives
+    the ids of encoding whole texts, several times faster.  Special tokens are recognized by their strings.
     """
 
-    def __init__(self, ranks: str, special: dict[str, int] | None = None, remember: int = 1_000_000):
+    def __init__(self, tokenizer: str, remember: int = 1_000_000):
         import tiktoken
-        with open(ranks, "rb") as lines:
-            ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.special, self.remember = special or {}, remember
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=self.special)
+        with open(tokenizer, encoding="utf-8") as file:
+            described = json.load(file)
+        self.path, self.remember, self.patient = tokenizer, remember, None
+        self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
+        byte = _bytes_by_character()
+        ids = {bytes(byte[c] for c in token): rank for token, rank in described["model"]["vocab"].items() if token not in self.special}
+        self.encoding = tiktoken.Encoding("chunks", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=self.special)
+
+    def _ids_of_long(self, chunk: str) -> list[int]:
+        """The fast encoder's pattern runs out of stack in very long runs of white space; this one takes its time."""
+        from tokenizers import Tokenizer
+        self.patient = self.patient or Tokenizer.from_file(self.path)
+        return self.patient.encode(chunk, add_special_tokens=False).ids
 
     def __missing__(self, chunk: str) -> bytes:
+        if len(chunk) > LONG_CHUNK:
+            return array("I", self._ids_of_long(chunk)).tobytes()
         if any(token in chunk for token in self.special):
             ids = self.encoding.encode(chunk, allowed_special="all")
         else:
@@ -70,8 +91,7 @@ class ChunkEncoder(dict):
         return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
 
 
-def tokenized_pieces(documents: DataFrame, ranks: str, special: dict[str, int] | None = None,
-                     capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's ids and ``end_id``, cut only if too long.
 
     Of a document that is cut, the first piece takes the remainder and all others are full.
@@ -79,7 +99,7 @@ def tokenized_pieces(documents: DataFrame, ranks: str, special: dict[str, int] |
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = ChunkEncoder(ranks, special)
+        encode = ChunkEncoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], map(encode, batch["text"])):
@@ -200,8 +220,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, large: int = LARGE, g
     return pd.DataFrame(runs, columns=["length", "first_rank", "last_rank", "sequence", "offset"])
 
 
-def pack(documents: DataFrame, ranks: str, special: dict[str, int] | None = None,
-         capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize and pack ``documents``: one row per piece with its ``sequence_id`` and ``offset`` there.
 
     NULL and empty texts are documents of one token, ``end_id``.  Every row counts as a document of its own, repeated
@@ -209,7 +228,7 @@ def pack(documents: DataFrame, ranks: str, special: dict[str, int] | None = None
     """
     spark = documents.sparkSession
     shared_dir(spark)
-    pieces = (tokenized_pieces(documents, ranks, special, capacity)
+    pieces = (tokenized_pieces(documents, tokenizer, capacity)
               .withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int"))).checkpoint()
     # Ranks within a length: within one salt of it, after all pieces of the salts before.
     sizes = pieces.groupBy("length", "salt").agg(F.count(F.lit(1)).alias("n")).checkpoint()

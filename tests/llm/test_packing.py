@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from mendspark.llm import jobs, packing
@@ -38,7 +39,7 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, odd_documents):
 
 def test_special_tokens_and_odd_white_space_encode_as_in_whole_texts():
     folder, draw = os.environ["TOKENIZER_DIR"], random.Random(5)
-    encode = packing.ChunkEncoder(os.path.join(folder, jobs.VOCABULARY), jobs.SPECIAL_TOKENS, remember=100)
+    encode = packing.ChunkEncoder(os.path.join(folder, jobs.TOKENIZER), remember=100)
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     pool = [chr(c) for c in (*range(0x180), *range(0x2000, 0x2030), 0x3000, 0x1680, 0xFEFF)] + ["<|endoftext|>", "  ", "'s", "\n\n", "the"]
     for _ in range(500):
@@ -62,3 +63,9 @@ def test_plans_need_few_more_sequences_than_the_tokens_fill():
 
 def test_no_documents(no_documents):
     assert jobs.pack_documents(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "word", "a\n" + "\n" * 2_000_000, "abcdefghij" * 200_000 + " <|endoftext|>"])
+def test_very_long_runs_encode_as_whole_texts(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    assert packing.ChunkEncoder(path)(text) == np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
