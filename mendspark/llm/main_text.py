@@ -1,12 +1,13 @@
 """Extract the main text of web pages with a recurrent block labeller.
 
-A page is a sequence of text blocks.  Each is read as two vectors: the mean of learned vectors for the tags above it, and
-that for its hashed words.  A bidirectional LSTM in numpy passes over the whole sequence, so a block's label also
+A page is a sequence of text blocks.  Each is read as two vectors, the mean of learned vectors for the tags above it and
+that for its hashed words, and three numbers for its shape.  A bidirectional LSTM in numpy passes over the whole sequence, so a block's label also
 depends on what surrounds it, and labels every block as article or not.
 
-Pages rarely say which blocks are the article, so the model learns from examples made of real ones: a bounded sample of
-pages gives the blocks, and the layouts in ``ARTICLE`` and ``AROUND`` arrange them anew with known labels.  Pages that
-mark their article with a tag of their own are examples as they are.
+Pages rarely say which blocks are the article, so the model learns from examples made of real ones.  In a bounded sample
+of pages, those that mark their article with a tag of its own are examples as they are, and tell article texts from others.
+The layouts in ``ARTICLE`` and ``AROUND`` arrange both kinds anew.  Half of these pages get names that say nothing, so that
+length, links, wording and position must tell.
 """
 
 from __future__ import annotations
@@ -29,20 +30,27 @@ AROUND = ("nav ul li", "nav", "div .menu ul li", "div .navigation", "div .breadc
           "div .footer", "aside", "div .sidebar", "div .sidebar ul li", "div .widget", "div .cookie .notice", "div .consent",
           "div .notice", "div .banner", "div .ad", "div .ads", "div .advert", "div .promo", "div .sponsored",
           "div .popup", "form", "div .login form", "div .newsletter", "div .search", "section .comments",
-          "div .comments div .comment", "ol .comment .list li", "div .replies", "div .related", "div .share")
+          "div .comments div .comment", "ol .comment .list li", "div .replies", "div .related", "div .share",
+          "div .disqus .thread", "div .discussion", "div .responses", "div .reactions")
+COMMENTS = tuple(path for path in AROUND if any(word in path for word in ("comment", "replies", "disqus", "discussion", "responses", "reactions")))
 MARKED_ARTICLE = frozenset({"article", "main"})
 SAMPLE = 400
 STRETCH = 200  # blocks that training reads in a row
 PATH_BUCKETS, WORD_BUCKETS, WIDTH, HIDDEN = 1 << 11, 1 << 11, 16, 24
-EPOCHS, PAGES_AT_ONCE, RATE = 8, 32, 0.01
+SHAPE = 3  # numbers that the output reads too
+INPUTS = 2 * WIDTH + SHAPE
+EPOCHS, PAGES_AT_ONCE, RATE = 10, 32, 0.01
 PADDED_BLOCKS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _path_buckets(block: Block) -> list[int]:
-    """Buckets of a block's tags and of how much of it is links."""
-    words = {*block.path.split(), f"links {2 * block.linked // len(block.text)}"}
-    return sorted(zlib.crc32(word.encode()) % PATH_BUCKETS for word in words)
+def _path_buckets(path: str) -> list[int]:
+    return sorted(zlib.crc32(word.encode()) % PATH_BUCKETS for word in {*path.split(), "page"})
+
+
+def _shapes(found: list[Block]) -> np.ndarray:
+    """What blocks look like: how much of each is links, how long it is, and whether it ends like a sentence."""
+    return np.array([(min(1.0, b.linked / len(b.text)), np.log2(len(b.text)) / 8, b.text[-1] in ".!?:\"”") for b in found], np.float32)
 
 
 def _word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +108,11 @@ class BlockLabeller:
     def __init__(self, seed: int = 0):
         random = np.random.default_rng(seed)
         normal = lambda *shape: (random.normal(size=shape) * 0.2).astype(np.float32)
-        self.weights = {"path": normal(PATH_BUCKETS, WIDTH), "word": normal(WORD_BUCKETS, WIDTH),
-                        "ahead": normal(2 * WIDTH + HIDDEN + 1, 4 * HIDDEN), "back": normal(2 * WIDTH + HIDDEN + 1, 4 * HIDDEN),
-                        "out": normal(2 * HIDDEN + 1)}
-        self.paths: dict[tuple, np.ndarray] = {}
+        # Tags and words that training never sees say nothing.
+        self.weights = {"path": np.zeros((PATH_BUCKETS, WIDTH), np.float32), "word": np.zeros((WORD_BUCKETS, WIDTH), np.float32),
+                        "ahead": normal(INPUTS + HIDDEN + 1, 4 * HIDDEN), "back": normal(INPUTS + HIDDEN + 1, 4 * HIDDEN),
+                        "out": normal(2 * HIDDEN + SHAPE + 1)}
+        self.paths: dict[str, np.ndarray] = {}
 
     def _place(self, pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row and column of every block in the padded batch, and each cell's column when its page is read backwards."""
@@ -116,20 +125,20 @@ class BlockLabeller:
     def scores(self, pages: list[list[Block]]) -> np.ndarray:
         """Log odds of being article text for all blocks of the (non-empty) pages in a row."""
         w, (row, column, backwards) = self.weights, self._place(pages)
-        x = np.zeros((*backwards.shape, 2 * WIDTH), np.float32)
+        x = np.zeros((*backwards.shape, INPUTS), np.float32)
         found = [block for page in pages for block in page]
         buckets, first = _word_buckets([block.text for block in found])
         n_words = np.diff(np.r_[first, len(buckets)])[:, None]
-        x[row, column, WIDTH:] = np.add.reduceat(w["word"][buckets], first) / n_words
+        x[row, column, WIDTH:2 * WIDTH] = np.add.reduceat(w["word"][buckets], first) / n_words
+        x[row, column, 2 * WIDTH:] = _shapes(found)
         for k, block in enumerate(found):
-            key = (block.path, 2 * block.linked // len(block.text))
-            if key not in self.paths:
+            if block.path not in self.paths:
                 if len(self.paths) > 100_000:
                     self.paths.clear()
-                self.paths[key] = w["path"][_path_buckets(block)].mean(0)
-            x[row[k], column[k], :WIDTH] = self.paths[key]
+                self.paths[block.path] = w["path"][_path_buckets(block.path)].mean(0)
+            x[row[k], column[k], :WIDTH] = self.paths[block.path]
         rows = np.arange(len(pages))[:, None]
-        both = np.concatenate([_lstm(x, w["ahead"]), _lstm(x[rows, backwards], w["back"])[rows, backwards]], axis=2)
+        both = np.concatenate([_lstm(x, w["ahead"]), _lstm(x[rows, backwards], w["back"])[rows, backwards], x[..., 2 * WIDTH:]], axis=2)
         return (both @ w["out"][:-1] + w["out"][-1])[row, column]
 
     def train(self, examples: list[tuple[list[Block], list[int]]], seed: int = 0) -> BlockLabeller:
@@ -154,26 +163,27 @@ class BlockLabeller:
     def _gradient(self, pages: list[list[Block]], labels: np.ndarray) -> dict[str, np.ndarray]:
         w, (row, column, backwards) = self.weights, self._place(pages)
         found, rows = [block for page in pages for block in page], np.arange(len(pages))[:, None]
-        paths = [_path_buckets(block) for block in found]
+        paths = [_path_buckets(block.path) for block in found]
         path, path_first = np.concatenate(paths), np.cumsum([0, *map(len, paths[:-1])])
         word, word_first = _word_buckets([block.text for block in found])
-        x = np.zeros((*backwards.shape, 2 * WIDTH), np.float32)
+        x = np.zeros((*backwards.shape, INPUTS), np.float32)
+        x[row, column, 2 * WIDTH:] = _shapes(found)
         sizes = {}
-        for part, name, buckets, first in ((slice(0, WIDTH), "path", path, path_first), (slice(WIDTH, None), "word", word, word_first)):
+        for part, name, buckets, first in ((slice(0, WIDTH), "path", path, path_first), (slice(WIDTH, 2 * WIDTH), "word", word, word_first)):
             sizes[name] = np.diff(np.r_[first, len(buckets)])
             x[row, column, part] = np.add.reduceat(w[name][buckets], first) / sizes[name][:, None]
         ahead, back = [], []
         reverse = x[rows, backwards]
-        both = np.concatenate([_lstm(x, w["ahead"], ahead), _lstm(reverse, w["back"], back)[rows, backwards]], axis=2)
+        both = np.concatenate([_lstm(x, w["ahead"], ahead), _lstm(reverse, w["back"], back)[rows, backwards], x[..., 2 * WIDTH:]], axis=2)
         error = np.zeros(backwards.shape, np.float32)
         error[row, column] = (_sigmoid(both @ w["out"][:-1] + w["out"][-1])[row, column] - labels) / len(labels)
         to_states = error[..., None] * w["out"][:-1]
         to_x, to_ahead = _lstm_gradient(x, w["ahead"], ahead, to_states[..., :HIDDEN])
-        to_reverse, to_back = _lstm_gradient(reverse, w["back"], back, to_states[..., HIDDEN:][rows, backwards])
+        to_reverse, to_back = _lstm_gradient(reverse, w["back"], back, to_states[..., HIDDEN:2 * HIDDEN][rows, backwards])
         to_x += to_reverse[rows, backwards]
         gradient = {"ahead": to_ahead, "back": to_back,
                     "out": np.r_[np.einsum("bt,bth->h", error, both), error.sum()].astype(np.float32)}
-        for part, name, buckets in ((slice(0, WIDTH), "path", path), (slice(WIDTH, None), "word", word)):
+        for part, name, buckets in ((slice(0, WIDTH), "path", path), (slice(WIDTH, 2 * WIDTH), "word", word)):
             order = np.argsort(buckets, kind="stable")
             own, first = np.unique(buckets[order], return_index=True)
             of_block = np.repeat(np.arange(len(found)), sizes[name])[order]
@@ -188,15 +198,33 @@ def examples_from(pages: list[list[Block]], seed: int = 0) -> list[tuple[list[Bl
     marked = [(page, [int(not MARKED_ARTICLE.isdisjoint(block.path.split())) for block in page]) for page in pages if page]
     examples = [(page, labels) for page, labels in marked if any(labels)]
     every = [block for page in pages for block in page] or [Block("", "text", 0)]
-    prose = [block for block in every if not block.linked] or every
-    short = [block for block in every if block.linked] or every
+    prose = [block for page, labels in examples for block, label in zip(page, labels) if label] or [b for b in every if not b.linked] or every
+    other = [block for page, labels in examples for block, label in zip(page, labels) if not label] or [b for b in every if b.linked] or every
+    headings, menus = [block for block in prose if len(block.text) < 100] or prose, [block for block in other if block.linked] or other
     pick = lambda values: values[random.integers(len(values))]
-    for _ in range(2 * max(len(pages), SAMPLE // 4)):
+
+    def shortened(text: str) -> str:
+        """Now and then only the first word: short paragraphs belong to an article too."""
+        return text.split()[0] + "." if random.random() < 0.15 else text
+
+    examples += [([block._replace(text=shortened(block.text), linked=0) if label and block.path[-1] == "p" else block for block, label in zip(page, labels)], labels)
+                 for page, labels in examples for _ in range(2)]
+
+    def unnamed(path: str) -> str:
+        """The path with its names exchanged for ones that say nothing, and telling tags for plain ones."""
+        plain = {"nav", "header", "footer", "aside", "section", *MARKED_ARTICLE}
+        return " ".join(f".{chr(97 + random.integers(26))}" if step[0] == "." else "div" if step in plain else step for step in path.split())
+
+    for _ in range(5 * max(len(pages), SAMPLE // 4)):
         page, labels = [], []
         outer = pick(("html body", "html body div .page", "html body div .wrapper", "body", "html body table tr"))
+        named = unnamed if random.random() < 0.5 else str
 
-        def around(above: str) -> None:
-            path, texts = pick(AROUND), short if random.random() < 0.4 else prose
+        def around(above: str, paths: tuple[str, ...] = AROUND, named=named) -> None:
+            path = pick(paths)
+            # Comments read like articles, so only names can tell them.
+            named, texts = (str, prose) if path in COMMENTS and random.random() < 0.7 else (named, menus if random.random() < 0.5 else other)
+            path = named(path)
             for _ in range(random.integers(1, 7)):
                 block = pick(texts)
                 page.append(Block(f"{above} {path}{pick(('', ' p', ' div'))}", block.text, block.linked))
@@ -204,13 +232,15 @@ def examples_from(pages: list[list[Block]], seed: int = 0) -> list[tuple[list[Bl
 
         for _ in range(random.integers(0, 4)):
             around(outer)
-        article = f"{outer} {pick(ARTICLE)}"
+        article = f"{outer} {named(pick(ARTICLE))}"
         for k in range(random.integers(1, 15)):
-            tag = " h1" if k == 0 and random.random() < 0.7 else pick((" p", " p", " p", "", " h2", " ul li", " blockquote"))
-            page.append(Block(article + tag, pick(prose).text, 0))
+            heading = k == 0 and random.random() < 0.7
+            tag = " h1" if heading else pick((" p", " p", " p", "", " h2", " ul li", " blockquote"))
+            text = pick(headings if heading or tag == " h2" else prose).text
+            page.append(Block(article + tag, text if heading else shortened(text), 0))
             labels.append(1)
             if random.random() < 0.1:
-                around(article)
+                around(article, AROUND if random.random() < 0.5 else COMMENTS, str)
         for _ in range(random.integers(0, 4)):
             around(outer)
         examples.append((page, labels))

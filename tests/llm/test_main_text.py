@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 import pytest
 
@@ -52,6 +53,29 @@ def test_an_unseen_layout(spark, model):
         "Big news & more\n\nThe first paragraph, with bold text and a break.\n\nSecond paragraph")
 
 
+PARAGRAPHS = ["The river rose again last night and flooded two streets near the old market.",
+              "Nobody was hurt, but the fire brigade had to carry several people out of their houses by boat."]
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class=a1><a href=/>Home</a> <a href=/n>News</a></div><div class=b2><h1>River floods the market</h1><p>{}</p><p>{}</p></div>"
+    "<div class=c3><a href=/terms>Terms</a></div>",
+    "<body><article><h1>River floods the market</h1><p>{}</p><p>{}</p><div id=disqus_thread><p>I live there and it was terrible.</p></div></article>",
+    "<body><div class=x9><p>{}</p><p>{}</p></div>"])
+def test_articles_without_telling_names_and_with_comments(spark, model, page):
+    rows = [(1, "u", page.format(*PARAGRAPHS))]
+    text = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), model).first().text
+    assert text.split("\n\n") == ["River floods the market"] * ("h1" in page) + PARAGRAPHS
+
+
+def test_tags_that_never_end():
+    start = time.perf_counter()
+    assert len(blocks("<div class='deep down'>text" * 100_000)) == 100_000
+    assert len(blocks("<p>a<select><option>b" * 20_000)) == 40_000
+    assert time.perf_counter() - start < 20
+    assert [b.text for b in blocks("<p>Shown<select><option>Hidden</select> too<object><p>Fallback")] == ["Shown", "too", "Fallback"]
+
+
 def test_odd_pages(spark, model):
     rows = [(1, None, None), (1, None, None), (2, "u", ""), (None, "u", "<p>" * 3000), (4, "u", "<div>" * 500 + "deep"), (5, "u", "a < b & c")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
