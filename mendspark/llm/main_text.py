@@ -1,7 +1,7 @@
 """Extract the main text of web pages with a recurrent block labeller.
 
 A page is a sequence of text blocks.  Each is read as two vectors, the mean of learned vectors for the tags above it and
-that for its hashed words, and three numbers for its shape.  A bidirectional LSTM in numpy passes over the whole sequence, so a block's label also
+that for its hashed words, and a few numbers for its shape.  A bidirectional LSTM in numpy passes over the whole sequence, so a block's label also
 depends on what surrounds it, and labels every block as article or not.
 
 Pages rarely say which blocks are the article, so the model learns from examples made of real ones.  In a bounded sample
@@ -33,11 +33,12 @@ AROUND = ("nav ul li", "nav", "div .menu ul li", "div .navigation", "div .breadc
           "div .comments div .comment", "ol .comment .list li", "div .replies", "div .related", "div .share",
           "div .disqus .thread", "div .discussion", "div .responses", "div .reactions")
 COMMENTS = tuple(path for path in AROUND if any(word in path for word in ("comment", "replies", "disqus", "discussion", "responses", "reactions")))
-MARKED_ARTICLE = frozenset({"article", "main"})
+# Tags that mean the article, and those that mean its surroundings.
+MARKED_ARTICLE, MARKED_AROUND = frozenset({"article", "main"}), frozenset({"nav", "header", "footer", "aside", "form"})
 SAMPLE = 400
 STRETCH = 200  # blocks that training reads in a row
 PATH_BUCKETS, WORD_BUCKETS, WIDTH, HIDDEN = 1 << 11, 1 << 11, 16, 24
-SHAPE = 3  # numbers that the output reads too
+SHAPE = 5  # numbers that the output reads too
 INPUTS = 2 * WIDTH + SHAPE
 EPOCHS, PAGES_AT_ONCE, RATE = 10, 32, 0.01
 PADDED_BLOCKS = 1 << 16
@@ -49,8 +50,12 @@ def _path_buckets(path: str) -> list[int]:
 
 
 def _shapes(found: list[Block]) -> np.ndarray:
-    """What blocks look like: how much of each is links, how long it is, and whether it ends like a sentence."""
-    return np.array([(min(1.0, b.linked / len(b.text)), np.log2(len(b.text)) / 8, b.text[-1] in ".!?:\"”") for b in found], np.float32)
+    """How much of each block is links, how long it is, whether it ends like a sentence, and what its tags mean."""
+    def tagged(block: Block) -> tuple[bool, bool]:
+        tags = block.path.split()
+        return not MARKED_ARTICLE.isdisjoint(tags), not MARKED_AROUND.isdisjoint(tags)
+
+    return np.array([(3 * min(1.0, b.linked / len(b.text)), np.log2(len(b.text)) / 8, b.text[-1] in ".!?:\"”", *tagged(b)) for b in found], np.float32)
 
 
 def _word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,16 +208,16 @@ def examples_from(pages: list[list[Block]], seed: int = 0) -> list[tuple[list[Bl
     headings, menus = [block for block in prose if len(block.text) < 100] or prose, [block for block in other if block.linked] or other
     pick = lambda values: values[random.integers(len(values))]
 
-    def shortened(text: str) -> str:
+    def shortened(text: str, often: float = 0.15) -> str:
         """Now and then only the first word: short paragraphs belong to an article too."""
-        return text.split()[0] + "." if random.random() < 0.15 else text
+        return text.split()[0] + "." if random.random() < often else text
 
-    examples += [([block._replace(text=shortened(block.text), linked=0) if label and block.path[-1] == "p" else block for block, label in zip(page, labels)], labels)
-                 for page, labels in examples for _ in range(2)]
+    examples += [([block._replace(text=shortened(block.text, often), linked=0) if label and block.path[-1] == "p" else block for block, label in zip(page, labels)], labels)
+                 for page, labels in examples for often in (0.15, pick((0.15, 0.15, 0.9)))]
 
     def unnamed(path: str) -> str:
         """The path with its names exchanged for ones that say nothing, and telling tags for plain ones."""
-        plain = {"nav", "header", "footer", "aside", "section", *MARKED_ARTICLE}
+        plain = MARKED_AROUND | MARKED_ARTICLE | {"section"}
         return " ".join(f".{chr(97 + random.integers(26))}" if step[0] == "." else "div" if step in plain else step for step in path.split())
 
     for _ in range(5 * max(len(pages), SAMPLE // 4)):
