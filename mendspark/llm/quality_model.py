@@ -24,6 +24,7 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS  # of words; as many follow for trigrams
 DIMENSIONS = 16
 SAMPLE = 4000
+BUDGET = 40_000_000  # features of eight bytes that training may take
 EPOCHS = 5
 RATE = 0.5
 SPREAD = 20.0  # steps of embeddings over those of outputs; a feature's share of a text is small
@@ -105,14 +106,28 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
+def _within_budget(documents: DataFrame, drawn: DataFrame, budget: int) -> DataFrame:
+    """The first of the ``drawn`` labels whose texts have at most ``budget`` features together, by an upper bound.
+
+    A text has no more features of either kind than characters, nor than there are buckets.
+    """
+    size = 2 * F.least(F.octet_length("text"), F.lit(BUCKETS))
+    sizes = (documents.join(F.broadcast(drawn), "doc_id").groupBy("doc_id")
+             .agg(F.sum(size).alias("size"), F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").collect())
+    kept = int(np.searchsorted(np.cumsum([row["size"] or 0 for row in sizes]), budget, "right")) if sizes else 0
+    return drawn if kept == len(sizes) else drawn.where(F.col("doc_id").isin([row["doc_id"] for row in sizes[:max(kept, 1)]]))
+
+
+def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE, budget: int = BUDGET) -> QualityModel:
     """Train on up to ``sample`` labelled documents that are not held out, drawn by a hash of their doc_id.
 
-    Whole texts are reduced to features in the tasks.  Rows without doc_id, text or quality label are left out.
+    Whole texts are reduced to features in the tasks.  Very long texts make the sample smaller, so that the driver holds at
+    most ``budget`` features.  Rows without doc_id, text or quality label are left out.
     """
     drawn = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    drawn = _within_budget(documents.select("doc_id", "text"), drawn, budget)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -27,9 +27,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mendspark.llm.grouping import connect, join_per_key
 from mendspark.llm.text import or_empty
 from mendspark.operators.clusters import connected_components
-from mendspark.session import shared_dir
+from mendspark.session import shared_dir, stored
 
 MAX_BITS = 2
 HASH_SEED = 42
@@ -98,17 +99,6 @@ def _tree(node: np.ndarray, fp: np.ndarray) -> list[tuple[np.ndarray, np.ndarray
             return levels
 
 
-def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give both ends of every pair the smallest label that connects them, in place."""
-    while True:
-        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
-        if (low == high).all():
-            return
-        np.minimum.at(label, high, low)
-        while (label[label] != label).any():
-            label[:] = label[label]
-
-
 def linked_to(node: np.ndarray, fp: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """For each fingerprint the index of the first one it is connected to inside its node.
 
@@ -122,7 +112,7 @@ def linked_to(node: np.ndarray, fp: np.ndarray, max_bits: int = MAX_BITS) -> np.
         depth, a, b, apart = stack.pop()
         shared, _, start, size = levels[depth]
         if depth == 0:
-            _merge(label, a, b)
+            connect(label, a, b)
             continue
         pairs = size[a] * size[b]
         if pairs.sum() > PAIRS_AT_ONCE and len(a) > 1:
@@ -193,8 +183,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     shared_dir(documents.sparkSession)
     marked = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                               fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    entries = marked.where("doc_id IS NOT NULL").groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
+    entries = marked.where("doc_id IS NOT NULL").groupBy("fp").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     components = connected_components(fingerprint_links(entries), "a", "b")
     named = (entries.join(components.select(F.col("id").alias("doc_id"), "cluster_id"), "doc_id", "left")
-             .select("fp", F.coalesce("cluster_id", "doc_id").alias("component_id")))
-    return marked.join(named, "fp", "left").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+             .select("fp", "copies", F.coalesce("cluster_id", "doc_id").alias("component_id")))
+    return (join_per_key(marked, stored(named, "simhash_components"), "fp", "copies")
+            .select("doc_id", F.col("fp").alias("fingerprint"), "component_id"))

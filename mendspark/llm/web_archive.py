@@ -25,7 +25,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mendspark.functions.joins import BROADCAST_ROW_LIMIT
+from mendspark.llm.grouping import join_per_key
 from mendspark.llm.text import or_empty
+from mendspark.session import stored
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 256 << 20  # a task starts a new archive beyond
@@ -46,9 +49,13 @@ def as_records(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                         or_empty(F.col("html")).cast("binary").alias("payload")).withColumn(
         "digest", F.sha2("payload", 256))
-    first = (rows.where((F.octet_length("payload") >= least_shared) & F.col("page_id").isNotNull())
-             .groupBy("digest").agg(F.min("page_id").alias("first")))
-    return rows.join(first, "digest", "left").select(
+    shared = stored(rows.where(F.octet_length("payload") >= least_shared).groupBy("digest")
+                    .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+                    .where("copies > 1 AND first IS NOT NULL"), "archive_digests")
+    # Payloads stay where they are as long as the digests with copies can be broadcast.
+    found = (rows.join(F.broadcast(shared), "digest", "left") if shared.count() <= BROADCAST_ROW_LIMIT
+             else join_per_key(rows, shared, "digest", "copies"))
+    return found.select(
         "page_id", "url", "payload", "digest",
         F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(F.col("first")).alias("refers_to"))
 
