@@ -8,12 +8,14 @@ a value that was present but did not convert becomes NULL and its column is name
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField, StructType
 
+from mendspark.functions.joins import broadcast_if_small
 from mendspark.functions.parse import strict_date, strict_decimal
 
 LINE = "_line"
@@ -31,23 +33,45 @@ def _convert(text: Column, target: DataType) -> Column:
     return text.try_cast(target)
 
 
+def _files_with_broken_lines(lines: DataFrame, options: dict[str, str]) -> list[str]:
+    """Files in which a quoted text may go on in the next line: some line has an odd number of quotes.
+
+    Only the names of such files come to the driver.
+    """
+    value, quote, escape = F.col("value"), options.get("quote", '"'), options.get("escape", "\\")
+    if escape != quote:
+        value = F.regexp_replace(value, f"{re.escape(escape)}.", "")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit(quote), F.lit("")))
+    return [row["file"] for row in lines.where(quotes % 2 == 1).select(F.col("_metadata.file_path").alias("file")).distinct().collect()]
+
+
 def _read_csv(spark: SparkSession, path: str, names: list[str], options: dict[str, str]) -> DataFrame:
     """The columns ``names`` as text, taken by each file's own header line, which may order them in any way.
 
-    Unquoted nothing is NULL and a quoted empty text is one.  Fails if a file lacks one of the columns.
+    Unquoted nothing is NULL and a quoted empty text is one.  Fails if a file lacks one of the columns.  Files are split
+    over tasks, except those in which quoted texts may break lines.  The headers, one row per file, are broadcast if there
+    are not too many, so rows stay where they were read.
     """
-    options = {"multiLine": "true", "nullValue": "\x00", **options}
-    lines = spark.read.text(path).where(reduce(Column.__and__, (F.contains("value", F.lit(name)) for name in names)))
+    options = {"nullValue": "\x00", **options}
+    lines = spark.read.text(path)
+    headers = lines.where(reduce(Column.__and__, (F.contains("value", F.lit(name)) for name in names)))
     separator = options.get("sep", ",")
-    width = lines.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(separator), F.lit(""))))).first()[0]
+    width = headers.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(separator), F.lit(""))))).first()[0]
     width = max(len(names), (width or 0) // len(separator) + 1)  # of the widest header line
     cells = StructType([StructField(f"_c{k}", StringType()) for k in range(width)])
-    rows = spark.read.options(**options).schema(cells).csv(path).select(
-        F.array(*cells.fieldNames()).alias("values"), F.col("_metadata.file_path").alias("file"))
+
+    def read(multi_line: str) -> DataFrame:
+        return spark.read.options(**{"multiLine": multi_line, **options}).schema(cells).csv(path).select(
+            F.array(*cells.fieldNames()).alias("values"), F.col("_metadata.file_path").alias("file"))
+
+    broken = [] if "multiLine" in options else _files_with_broken_lines(lines, options)
+    rows = read("false")
+    if broken:
+        rows = rows.where(~F.col("file").isin(broken)).unionByName(read("true").where(F.col("file").isin(broken)))
     wanted = F.array(*map(F.lit, names))
     headers = rows.where(F.size(F.array_except(wanted, "values")) == 0).groupBy("file").agg(F.first("values").alias("header"))
     at = [F.array_position("header", name).cast("int") - 1 for name in names]
-    found = rows.join(headers, "file", "left").where(~F.col("values").eqNullSafe(F.col("header")))
+    found = rows.join(broadcast_if_small(headers), "file", "left").where(~F.col("values").eqNullSafe(F.col("header")))
     lacking = F.raise_error(F.concat(F.lit("a declared column is missing in "), F.col("file"))).cast("string")
     return found.select(*(F.when(F.col("header").isNull(), lacking).otherwise(F.get("values", place)).alias(name)
                           for name, place in zip(names, at)), F.lit(None).cast("string").alias(LINE))

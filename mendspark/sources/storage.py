@@ -28,11 +28,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def committed_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the committed Parquet folders directly below ``path``, ascending."""
+def numbered_folders(spark: SparkSession, path: str, above: int | None = None) -> list[int]:
+    """Names of the folders directly below ``path`` that are numbers, of at least ``above`` if given, ascending."""
     fs, p = _fs_path(spark, path)
-    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(int(name) for name in names if is_committed(spark, f"{path}/{name}"))
+    names = [int(status.getPath().getName()) for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if above is None or n >= above)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

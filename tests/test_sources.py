@@ -89,6 +89,21 @@ def test_csv_columns_are_taken_by_name_in_every_file(spark, tmp_path):
     assert rows == [(1, 5, "x\ny", []), (2, None, "", []), (3, 7, "z", []), (4, None, None, ["price"])]
 
 
+def test_large_csv_files_are_split_unless_texts_break_lines(spark, tmp_path):
+    lines = "".join(f'"name {k}",{k},{k % 7}\n' for k in range(20_000))
+    (tmp_path / "plain.csv").write_text("name,id,price\n" + lines)
+    (tmp_path / "broken.csv").write_text('id,name,price\n-1,"a \\" b\nc",3\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        loaded = master_load(spark, str(tmp_path), "csv", SMALL)
+        assert loaded.where("id >= 0").select(F.spark_partition_id()).distinct().count() > 3
+        assert loaded.count() == 20_001 and loaded.where("size(errors) > 0").count() == 0
+        assert loaded.where("id = -1").first().name == 'a " b\nc'
+        assert "BroadcastHashJoin" in loaded._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_missing_csv_column_fails_the_load(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,x\n")
     with pytest.raises(Exception, match="declared column is missing"):
