@@ -8,6 +8,8 @@ summed up before the shuffle and its few sums are joined back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +47,39 @@ def with_marginal(cells: DataFrame, marginal: str, value: Column, few: bool) ->
     return cells.join(F.broadcast(found) if few else found, F.col(marginal).eqNullSafe(F.col("same"))).drop("same")
 
 
+def _with_goals(cells: DataFrame, marginal: str, targets: DataFrame | None, flatten: float, total: int) -> tuple[DataFrame, bool]:
+    """``cells`` with ``goal_<marginal>``, the tokens that all cells of the same value should have, and whether values are few.
+
+    Values without a target share what the others leave, in proportion to their present tokens to the power ``flatten``.
+    """
+    present = cells.groupBy(F.col(marginal).alias("same")).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("g"))
+    if targets is None:
+        wanted = present.withColumn("share", F.lit(None).cast("double"))
+    else:
+        stated = targets.where(F.col("marginal") == marginal).groupBy("value").agg(F.sum("share").alias("share"))
+        wanted = present.join(broadcast_if_small(stated), F.col("same") == F.col("value"), "left").select("same", "g", "share")
+    free = F.sum(F.when(F.col("share").isNull(), F.col("g")))
+    given, free_g, values = wanted.agg(F.sum("share"), free, F.count(F.lit(1))).first()
+    left = max(0.0, 1 - (given or 0)) if free_g else 0.0
+    share = F.coalesce("share", F.col("g") / (free_g or 1) * left) / (((given or 0) + left) or 1)
+    goals = wanted.select("same", (share * total).alias(f"goal_{marginal}"))
+    few = values <= BROADCAST_ROW_LIMIT
+    return cells.join(F.broadcast(goals) if few else goals, F.col(marginal).eqNullSafe(F.col("same"))).drop("same"), few
+
+
 def rake(cells: DataFrame, marginals=MARGINALS, flatten: float = FLATTEN, max_rounds: int = MAX_ROUNDS,
-         tolerance: float = TOLERANCE) -> DataFrame:
+         tolerance: float = TOLERANCE, targets: DataFrame | None = None) -> DataFrame:
     """``cells`` (marginal columns and ``tokens``) with ``weight``: tokens scaled to the target marginals.
 
-    The weights add up to the tokens.  Rounds end when no marginal is off by more than ``tolerance`` of its target,
-    or after ``max_rounds``; conflicting targets then hold as nearly as the last round left them.
+    ``targets (marginal, value, share)`` states shares of all tokens; others follow from the present ones.  The weights add
+    up to the tokens.  Rounds end when no marginal is off by more than ``tolerance`` of its target, or after
+    ``max_rounds``; conflicting targets then hold as nearly as the last round left them, and ``missed_targets`` names them.
     """
     shared_dir(cells.sparkSession)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    fitted = cells.select(*marginals, "tokens", F.col("tokens").cast("double").alias("weight"))
-    few = {}
+    fitted, few = cells.select(*marginals, "tokens", F.col("tokens").cast("double").alias("weight")), {}
     for m in marginals:
-        goal = F.pow(F.sum("tokens"), F.lit(flatten))
-        goals, values = cells.groupBy(m).agg(goal.alias("g")).agg(F.sum("g"), F.count(F.lit(1))).first()
-        few[m] = values <= BROADCAST_ROW_LIMIT
-        fitted = with_marginal(fitted, m, (goal / (goals or 1) * total).alias(f"goal_{m}"), few[m])
+        fitted, few[m] = _with_goals(fitted, m, targets, flatten, total)
     fitted = stored(fitted, "mixing")
     for _ in range(max_rounds):
         off = F.lit(0.0)
@@ -71,7 +90,14 @@ def rake(cells: DataFrame, marginals=MARGINALS, flatten: float = FLATTEN, max_ro
         fitted = stored(fitted.withColumn("off", off).drop(*(f"by_{m}" for m in marginals)), "mixing")
         if (fitted.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
-    return fitted.select(*marginals, "tokens", "weight")
+    return fitted.select(*marginals, "tokens", "weight", *(f"goal_{m}" for m in marginals))
+
+
+def missed_targets(raked: DataFrame, marginals=MARGINALS, tolerance: float = TOLERANCE) -> DataFrame:
+    """``(marginal, value, wanted, reached)``, in tokens, for the values whose target the weights miss by over ``tolerance``."""
+    found = [raked.groupBy(F.lit(m).alias("marginal"), F.col(m).alias("value")).agg(F.max(f"goal_{m}").alias("wanted"), F.sum("weight").alias("reached"))
+             for m in marginals]
+    return reduce(DataFrame.unionByName, found).where(F.abs(F.col("reached") - F.col("wanted")) > tolerance * F.col("wanted"))
 
 
 def _scale(cells: DataFrame, wanted: float) -> float:
@@ -86,10 +112,11 @@ def _scale(cells: DataFrame, wanted: float) -> float:
     return high
 
 
-def sampling_probabilities(documents: DataFrame, keep_tokens: float = KEEP_TOKENS, seed: int = 0) -> DataFrame:
+def sampling_probabilities(documents: DataFrame, keep_tokens: float = KEEP_TOKENS, seed: int = 0,
+                           targets: DataFrame | None = None) -> DataFrame:
     """All columns of ``documents`` in the struct ``row``, with ``topic, tokens, weight, probability, kept``.
 
-    ``tokens`` estimates a text's tokens from its bytes; NULL texts count as empty, which weigh one token.  NULL
+    ``targets`` are as in ``rake``.  ``tokens`` estimates a text's tokens from its bytes; NULL texts count as empty, which weigh one token.  NULL
     sources and languages are a value of their own.  Cells that would need repeated documents to reach their target
     are kept whole.  A document's draw depends on its doc_id, length and the seed only, so reruns agree and copies of
     a row fare alike.
@@ -99,7 +126,7 @@ def sampling_probabilities(documents: DataFrame, keep_tokens: float = KEEP_TOKEN
         "row", F.coalesce("row.source", F.lit("")).alias("source"), F.coalesce("row.lang", F.lit("")).alias("lang"),
         topic(text).alias("topic"), (F.octet_length(text) / 4 + 1).cast("long").alias("tokens"))
     cells = marked.groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    fitted = rake(cells)
+    fitted = rake(cells, targets=targets)
     scale = _scale(fitted, keep_tokens * (cells.agg(F.sum("tokens")).first()[0] or 0))
     chance = fitted.select(*MARGINALS, (F.col("weight") / F.col("tokens")).alias("weight"),
                            F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale).alias("probability"))

@@ -19,6 +19,29 @@ def test_raked_weights_meet_every_marginal(spark):
             assert share == pytest.approx(goal[value] / sum(goal.values()), rel=0.01)
 
 
+def test_stated_targets_equal_a_plain_fitting_loop(spark):
+    cells = {(s, l): 10 * i + 100 * j + 5 for i, s in enumerate("abc") for j, l in enumerate("xy")}
+    frame = spark.createDataFrame([(*cell, n) for cell, n in cells.items()], "source string, lang string, tokens long")
+    targets = spark.createDataFrame([("source", "a", 0.5), ("source", "b", 0.2), ("lang", "x", 0.7), ("lang", "y", 0.3), ("lang", "z", 0.0)],
+                                    "marginal string, value string, share double")
+    found = mixing.rake(frame, ("source", "lang"), targets=targets, max_rounds=50, tolerance=1e-6)
+    total, weight = sum(cells.values()), dict(cells)
+    for _ in range(200):
+        for place, shares in enumerate(({"a": 0.5, "b": 0.2, "c": 0.3}, {"x": 0.7, "y": 0.3})):
+            for value, share in shares.items():
+                now = sum(w for cell, w in weight.items() if cell[place] == value)
+                weight |= {cell: w * share * total / now for cell, w in weight.items() if cell[place] == value}
+    assert {(r.source, r.lang): r.weight for r in found.collect()} == pytest.approx(weight, rel=1e-4)
+    assert mixing.missed_targets(found, ("source", "lang")).count() == 0
+
+
+def test_conflicting_targets_are_named(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    targets = spark.createDataFrame([("source", "a", 0.9), ("lang", "x", 0.1)], "marginal string, value string, share double")
+    found = mixing.missed_targets(mixing.rake(cells, ("source", "lang"), targets=targets), ("source", "lang"))
+    assert {(r.marginal, r.value) for r in found.collect()} == {("source", "a"), ("source", "b")}
+
+
 def test_cells_of_one_topic_are_summed_before_the_shuffle(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(mixing, "stored", lambda df, job: plans.append(df._jdf.queryExecution().toString()) or df.localCheckpoint())
