@@ -3,9 +3,10 @@
 The rules in ``RULES`` take a match only if it passes a check, so they miss numbers that run into each other,
 unusual spellings and credentials.  Generators propose such spans generously, overlapping rules and one another.
 Gradient-boosted trees judge a candidate by its format and the words before it; they learn from the corpus itself,
-where rule matches and values assigned to credential names are examples, and candidates that fail every check are
-counterexamples.  A threshold per kind, calibrated on documents kept out of training, selects the redactions.
-Values assigned to credential names are redacted whatever their format, as passwords have none to learn.
+where rule matches and values assigned to credential names are examples, and all other candidates are counterexamples:
+a checksum or a commit's name looks like a key, but stands elsewhere.  A threshold per kind, calibrated on documents kept out of training, selects the redactions.
+Values assigned to credential names are redacted whatever their format, as passwords have none to learn, except for words
+that go on as a sentence.
 
 Candidates enter training as counts per combination of features.  There are at most ``2 ** len(FEATURES)`` of these
 for each kind, so the model covers the whole corpus and yet trains on a small table, and applying it is a look-up.
@@ -47,13 +48,15 @@ GENERATORS = {
 # What every match of a kind holds; texts without it need no search.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 GENERATOR_SIGNS = {"email": "at", "card": "", "phone": ")", "key": ""}
-CREDENTIAL = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\x20\"']*[=:]"
-CREDENTIAL_BEFORE = rf"{CREDENTIAL}[\x20\"']*$"
-# Java bounds what a look-behind may repeat.
-_ASSIGNED = r"(?<=(?:password|passwd|secret|token|api[_-]?key)[\x20\"']{0,4}[=:]\x20{0,8}"
+CREDENTIAL = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\x20\t\"']*[=:]"
+CREDENTIAL_BEFORE = rf"{CREDENTIAL}[\x20\t\"']*$"
+# Java bounds what a look-behind may repeat; this is enough for columns of aligned settings.
+_ASSIGNED = r"(?<=(?:password|passwd|secret|token|api[_-]?key)[\x20\t\"']{0,32}[=:][\x20\t]{0,32}"
+# What follows a comparison, and a plain word in a sentence, is no value.
+_NO_VALUE = r"(?!=|[A-Za-z]++,?\x20++[A-Za-z])"
 # A quoted value up to its closing quote, any other up to white space or a quote that ends a word.
 CREDENTIAL_VALUE = (rf"(?i){_ASSIGNED}\")(?:[^\"\\\n]|\\.)++(?=\")|{_ASSIGNED}')(?:[^'\\\n]|\\.)++(?=')"
-                    rf"|{_ASSIGNED}[\"']?)[^\s\"']++(?:'(?=[A-Za-z0-9])[^\s\"']++)*+")
+                    rf"|{_ASSIGNED}[\"']?){_NO_VALUE}[^\s\"']++(?:'(?=[A-Za-z0-9])[^\s\"']++)*+")
 CONTACT_BEFORE = r"(?i)(?:phone|tel|fax|call|mail|contact|card)[^A-Za-z]*$"
 
 
@@ -85,6 +88,7 @@ FEATURES = {
     "long": lambda match, before: F.length(match) >= 16,
     "one_digit_only": lambda match, before: match.rlike(r"^[^0-9]*([0-9])(?:[^0-9]|\1)*$"),
     "contact_before": lambda match, before: before.rlike(CONTACT_BEFORE),
+    "credential_before": lambda match, before: before.rlike(CREDENTIAL_BEFORE),
 }
 
 
@@ -137,8 +141,7 @@ def with_spans(documents: DataFrame) -> DataFrame:
     def candidates(kind: str) -> Column:
         return F.transform(found(kind, GENERATORS[kind], GENERATOR_SIGNS[kind]), lambda s: F.struct(
             s.start.alias("start"), s.end.alias("end"), _code(s).alias("code"),
-            F.when(CHECKS[kind](s.match) | s.before.rlike(CREDENTIAL_BEFORE), 1).when(~s.match.rlike("[0-9]"), 0)
-            .when(F.lit(kind != "key"), 0).alias("label")))
+            F.when(CHECKS[kind](s.match) | s.before.rlike(CREDENTIAL_BEFORE), 1).otherwise(0).alias("label")))
 
     return texts.select("doc_id", *(found(kind, rule, SIGNS[kind], CHECKS[kind]).alias(f"base_{kind}")
                                     for kind, rule in RULES.items()),

@@ -64,6 +64,16 @@ def test_any_value_of_a_credential_is_found(spark):
         assert [(KINDS[s.kind], text[s.start:s.end]) for s in row.spans] == ([("key", value)] if value else [])
 
 
+def test_what_only_looks_like_a_secret_stays(spark):
+    """Made-up settings, program lines and sentences, with what has to go from each."""
+    digest = "3f786850e387550fdab836ed7e6dc881de23001b"
+    cases = [(f"commit {digest} fixes the build", None), ("if (token == NULL) return;", None), ("The secret: practice every day.", None),
+             ("password:            tr0ub4dor", "tr0ub4dor"), ("api_key\t\t=\tqwertz", "qwertz"), (f"token = {digest}", digest)] * 30
+    found = personal_data.find_personal_data(spark.createDataFrame(rows_of([text for text, _ in cases]), SCHEMA)).collect()
+    got = [(cases[r.doc_id - 1], [cases[r.doc_id - 1][0][s.start:s.end] for s in r.spans]) for r in found]
+    assert all(spans == ([value] if value else []) for (_, value), spans in got)
+
+
 def test_redaction_replaces_spans(spark):
     df = spark.createDataFrame([("Mail ann@example.org or call!", [(0, 5, 20), (3, 10, 20), (1, 24, 28)])],
                                "text string, spans array<struct<kind:int,start:int,end:int>>")
