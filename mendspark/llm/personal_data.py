@@ -50,8 +50,9 @@ SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 GENERATOR_SIGNS = {"email": "at", "card": "", "phone": ")", "key": ""}
 CREDENTIAL = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\x20\t\"']*[=:]"
 CREDENTIAL_BEFORE = rf"{CREDENTIAL}[\x20\t\"']*$"
-# Java bounds what a look-behind may repeat; this is enough for columns of aligned settings.
-_ASSIGNED = r"(?<=(?:password|passwd|secret|token|api[_-]?key)[\x20\t\"']{0,32}[=:][\x20\t]{0,32}"
+# Java bounds what a look-behind may repeat; this is enough for columns of aligned settings.  The short one comes first, as
+# it rules out most places.
+_ASSIGNED = r"(?<=[=:\x20\t\"'])(?<=(?:password|passwd|secret|token|api[_-]?key)[\x20\t\"']{0,32}[=:][\x20\t]{0,32}"
 # What follows a comparison, and a plain word in a sentence, is no value.
 _NO_VALUE = r"(?!=|[A-Za-z]++,?\x20++[A-Za-z])"
 # A quoted value up to its closing quote, any other up to white space or a quote that ends a word.
