@@ -6,12 +6,12 @@ import inspect
 
 import pytest
 
-from mendspark.plans import claims, insight, master, quality, rollout, service
+from mendspark.plans import claims, insight, mart, master, quality, rollout, service
 
 
 def _jobs():
     out = []
-    for module in (claims, insight, master, quality, rollout, service):
+    for module in (claims, insight, mart, master, quality, rollout, service):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
