@@ -96,30 +96,31 @@ def near_duplicate_texts(df: DataFrame, id_col: str, text_col: str, group: str,
     s = 0.8 with 20 bands of 5).  Every candidate is then checked with its Jaccard index over the hash
     sets, which is the ``similarity`` reported.  Each representative pair is expanded to the ids behind
     it; ids sharing one set pair with similarity 1.  Self-joins join two aliases of one DataFrame, so
-    Spark computes each side once and reuses its shuffle.  Only the signature arithmetic runs in an
-    Arrow-batched pandas UDF.
+    Spark computes each side once and reuses its shuffle.  Spark takes a text's hashes and band keys for
+    far smaller than they are and would broadcast them, so the joins are marked as merge joins.  Only the
+    signature arithmetic runs in an Arrow-batched pandas UDF.
     """
     hashes = F.array_sort(F.array_distinct(F.transform(shingles(F.col(text_col)), lambda s: F.xxhash64(s))))
     sh = (df.select(F.col(id_col).alias("_id"), F.col(group).alias("_g"), hashes.alias("_h"))
           .where(F.col("_g").isNotNull() & F.col("_id").isNotNull() & F.col("_h").isNotNull()))
     reps = sh.groupBy("_g", "_h").agg(F.min("_id").alias("_rep")).where(F.col("_rep").isNotNull())
-    members = sh.join(reps, ["_g", "_h"]).select("_g", "_rep", "_id")
+    members = sh.join(reps.hint("merge"), ["_g", "_h"]).select("_g", "_rep", "_id")
 
     band_keys = minhash_band_keys(bands, rows_per_band)
     banded = reps.select("_g", "_rep", F.posexplode(band_keys(F.col("_h"))).alias("_band", "_key"))
     a, b = banded.alias("a"), banded.alias("b")
-    candidates = (a.join(b, (F.col("a._g") == F.col("b._g")) & (F.col("a._band") == F.col("b._band"))
-                         & (F.col("a._key") == F.col("b._key")) & (F.col("a._rep") < F.col("b._rep")))
+    candidates = (a.join(b.hint("merge"), (F.col("a._g") == F.col("b._g")) & (F.col("a._band") == F.col("b._band"))
+                                        & (F.col("a._key") == F.col("b._key")) & (F.col("a._rep") < F.col("b._rep")))
                   .select(F.col("a._g").alias("_g"), F.col("a._rep").alias("_r1"), F.col("b._rep").alias("_r2"))
                   .distinct())
-    l, r = reps.alias("l"), reps.alias("r")
+    l, r = reps.alias("l").hint("merge"), reps.alias("r").hint("merge")
     rep_pairs = (candidates.alias("c")
                  .join(l, F.col("c._r1") == F.col("l._rep")).join(r, F.col("c._r2") == F.col("r._rep"))
                  .select(F.col("c._g").alias("_g"), F.col("c._r1").alias("_r1"), F.col("c._r2").alias("_r2"),
                          jaccard(F.col("l._h"), F.col("r._h")).cast("double").alias("similarity"))
                  .where(F.col("similarity") >= threshold))
 
-    m1, m2 = members.alias("m1"), members.alias("m2")
+    m1, m2 = members.alias("m1").hint("merge"), members.alias("m2").hint("merge")
     differing = (rep_pairs.alias("p")
                  .join(m1, (F.col("p._g") == F.col("m1._g")) & (F.col("p._r1") == F.col("m1._rep")))
                  .join(m2, (F.col("p._g") == F.col("m2._g")) & (F.col("p._r2") == F.col("m2._rep")))
