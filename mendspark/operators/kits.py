@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +50,49 @@ def closed_sets(transactions: list[list[int]], counts: list[int], least: int) ->
                     waiting.append((fewer, k, able))
 
 
-def _kits_of_item(rows: pd.DataFrame) -> pd.DataFrame:
-    """Kits whose rarest item is that of ``rows``; the most frequent items come first."""
-    item, before = int(rows["item"].iloc[0]), [[int(i) for i in items] for items in rows["before"]]
-    rank = {i: (int(r), i) for items, ranks in zip(before, rows["ranks"]) for i, r in zip(items, ranks)}
-    found = closed_sets(before, [int(n) for n in rows["orders"]], LEAST_ORDERS)
-    return pd.DataFrame([([*sorted(items, key=rank.get), item], n) for items, n in found if len(items) + 1 >= LEAST_ITEMS],
-                        columns=["ranked", "work_orders"])
+def _kits_of_items(table: pa.Table) -> pa.RecordBatch:
+    """Kits whose rarest item is one of ``table``, which has all branches of its items, sorted by item.
+
+    Only items that are often used together with the rarest one can be in its kits, and only orders with two of these add to
+    one.  Most items have none, so this is counted for all of them at once.
+    """
+    table = table.combine_chunks()
+    item, orders = (table[name].to_numpy() for name in ("item", "orders"))
+    lists = table["before"].combine_chunks()
+    row = np.repeat(np.arange(len(item)), lists.value_lengths().to_numpy())
+    before, ranks = lists.flatten().to_numpy(), table["ranks"].combine_chunks().flatten().to_numpy()
+    names, name = np.unique(before, return_inverse=True)
+    _, pair = np.unique(np.searchsorted(item, item[row]) * len(names) + name, return_inverse=True)
+    often = np.bincount(pair, orders[row])[pair] >= LEAST_ORDERS
+    often &= np.bincount(row[often], minlength=len(item))[row] >= LEAST_ITEMS - 1
+    ranked, work_orders = [], []
+    row, before, ranks = row[often], before[often], ranks[often]
+    of_item = np.flatnonzero(np.diff(item[row], prepend=item[row[:1]] - 1))
+    for start, end in zip(of_item, [*of_item[1:], len(row)]):
+        own = slice(start, end)
+        rank = {i: (r, i) for i, r in zip(before[own].tolist(), ranks[own].tolist())}
+        firsts = np.flatnonzero(np.diff(row[own], prepend=-1))
+        transactions = [part.tolist() for part in np.split(before[own], firsts[1:])]
+        for items, n in closed_sets(transactions, orders[row[own][firsts]].tolist(), LEAST_ORDERS):
+            if len(items) + 1 >= LEAST_ITEMS:
+                ranked.append([*sorted(items, key=rank.get), int(item[row[start]])])
+                work_orders.append(n)
+    return pa.record_batch([pa.array(ranked, pa.list_(pa.int64())), pa.array(work_orders, pa.int64())], ["ranked", "work_orders"])
+
+
+def _kits_of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kits of all items of a partition sorted by item.  The last item of a batch may go on in the next one and waits for it."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            item = batch["item"].to_numpy()
+            start = int(np.searchsorted(item, item[-1]))
+            if start or waiting and waiting[0]["item"][0].as_py() != item[-1]:
+                yield _kits_of_items(pa.Table.from_batches([*waiting, batch.slice(0, start)]))
+                waiting = []
+            waiting.append(batch.slice(start))
+    if waiting:
+        yield _kits_of_items(pa.Table.from_batches(waiting))
 
 
 def material_kits(material_line: DataFrame) -> DataFrame:
@@ -69,7 +106,8 @@ def material_kits(material_line: DataFrame) -> DataFrame:
     branches = (orders.withColumn("place", F.explode(F.sequence(F.lit(LEAST_ITEMS), F.size("items"))))
                 .groupBy(F.get("items", before).alias("item"), *(F.slice(c, F.lit(1), before).alias(name) for c, name in (("items", "before"), ("ranks", "ranks"))))
                 .agg(F.count("*").alias("orders")))
-    found = stored(branches.groupBy("item").applyInPandas(_kits_of_item, "ranked array<long>, work_orders long"), "material_kits")
+    by_item = branches.repartition("item").sortWithinPartitions("item")
+    found = stored(by_item.mapInArrow(_kits_of_sorted, "ranked array<long>, work_orders long"), "material_kits")
     # A branch doesn't see rarer items.  If one is on all orders of a set, a larger kit with as many orders starts with it.
     starts = (found.where(F.size("ranked") > LEAST_ITEMS)
               .select("work_orders", F.explode(F.transform(F.sequence(F.lit(LEAST_ITEMS), F.size("ranked") - 1),

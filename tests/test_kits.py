@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from mendspark.operators.kits import closed_sets, material_kits
+from mendspark.operators.kits import _kits_of_sorted, closed_sets, material_kits
 from mendspark.plans.insight import material_kits as kits_job
 from mendspark.sources.tables import SCHEMAS, Tables
 
@@ -45,6 +46,27 @@ def test_kits_equal_those_of_all_intersections(spark, seed):
     assert found_kits(material_kits(lines(spark, orders))) == plain_kits(orders)
 
 
+def test_many_items_are_mined_together():
+    # Items 100 to 1099 are each on the same three orders as 1 and 2; item 1100 has too few orders.
+    branches = [(item, [1, 2], [-9, -8], 3) for item in range(100, 1100)] + [(1100, [1, 2], [-9, -8], 2)]
+    columns = {name: list(values) for name, values in zip(("item", "before", "ranks", "orders"), zip(*branches))}
+    mined = list(_kits_of_sorted(iter(pa.table(columns).to_batches(max_chunksize=400))))
+    assert len(mined) <= 4
+    found = [row for batch in mined for row in batch.to_pylist()]
+    assert found == [{"ranked": [1, 2, item], "work_orders": 3} for item in range(100, 1100)]
+
+
+@pytest.mark.parametrize("size", ["1", "7"])
+def test_an_item_may_span_batches(spark, size):
+    random.seed(9)
+    orders = [frozenset(random.choices(range(12), k=random.randrange(1, 9))) for _ in range(80)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    try:
+        assert found_kits(material_kits(lines(spark, orders))) == plain_kits(orders)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_kits_of_the_material_lines(spark, data_root, folder):
     rows = Tables(spark, f"{data_root}/{folder}").material_line.select("work_order_id", "item_id").toPandas()
