@@ -130,6 +130,15 @@ def test_links_stay_linear_for_a_crowded_name(spark):
     assert got == _union_find(pairs)
 
 
+@pytest.mark.parametrize("find", [matching.near_duplicate_pairs, matching.near_duplicate_links])
+def test_names_are_not_broadcast(spark, find):
+    folder, rows = new_run_dir(spark, "test"), [(1, 10, "bolt"), (1, 11, "bolts"), (1, 12, "bolt")]
+    spark.createDataFrame(rows, "blk int, id long, name string").write.parquet(folder)
+    found = find(spark.read.parquet(folder), "id", "name", ["blk"], 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == (3 if find is matching.near_duplicate_pairs else 2)
+
+
 def test_clusters_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (102, 101)], "a long, b long")
     got = {r.id: (r.cluster_id, r.cluster_size) for r in clusters.connected_components(links, "a", "b").collect()}
