@@ -179,6 +179,17 @@ def test_near_duplicates_copies_and_odd_texts(spark):
     assert {(1, 2), (1, 3), (2, 3), (6, 7), (8, 9)} <= set(got)
 
 
+def test_complaint_texts_are_not_broadcast(spark):
+    from mendspark.operators.textmining import near_duplicate_texts
+    # Made-up complaint texts: two copies of one text and a near copy.
+    base = "the technician arrived late and the replacement part was the wrong model for this unit"
+    folder, rows = new_run_dir(spark, "test"), [(1, 10, base), (2, 10, base), (3, 10, base + " again")]
+    spark.createDataFrame(rows, "complaint_id long, customer_id long, text string").write.parquet(folder)
+    found = near_duplicate_texts(spark.read.parquet(folder), "complaint_id", "text", "customer_id")
+    assert {(r.left_id, r.right_id) for r in found.collect()} == {(1, 2), (1, 3), (2, 3)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_category_model_beats_baseline(spark, sf001):
     from mendspark.sources.tables import Tables
     pred = plans.complaint_category_model(spark, sf001)
