intake_incremental_load: read the source once for all waiting windows

Symptom: Each monthly window read all work orders again to find its own, so a catch-up over 19 windows read the table 19 times.
Evidence: 300,000 orders, 300,000 rows out: 6,278,977 rows read, 630 CPU seconds a GB, 78 MB shuffled, 0.09 GB of disk.
Fix: One pass splits the rows of all waiting windows into a folder per window; each window is still written and committed as its own batch.
Effect: at 1 GB of input CPU 407 -> 333 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 0.92 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 938 -> 761 s, shuffle 4.71 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 27.02 -> 5.49 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 392 -> 300 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 0.92 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -59,12 +59,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/mendspark/{job}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` written to the shared folder and read back, for loops that build on their last round.
 
     Unlike a checkpoint, the table has the size of its files.  Spark's estimate for a checkpointed join of a table with
-    itself is the square of that table's, which a few dozen rounds turn into numbers too long to multiply.
+    itself is the square of that table's, which a few dozen rounds turn into numbers too long to multiply.  A filter on
+    columns of ``partition_by`` reads only the files of its values.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

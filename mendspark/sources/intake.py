@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from mendspark.functions.joins import broadcast_if_small
 from mendspark.functions.time import month_start
+from mendspark.session import stored
 from mendspark.sources.keyed_table import KeyedTable
 from mendspark.sources.tables import SCHEMAS
 
@@ -38,6 +39,16 @@ def _seconds(time: dt.datetime) -> int:
     return int((time - dt.datetime(1970, 1, 1)).total_seconds())
 
 
+def _with_window(work_order: DataFrame, windows: list[tuple[dt.datetime | None, dt.datetime]]) -> DataFrame:
+    """Orders changed in one of the consecutive ``windows``, with the end of theirs as ``batch_until``."""
+    (first_start, _), (_, last_end) = windows[0], windows[-1]
+    changed = work_order.where(F.col("updated_at") <= F.lit(last_end))
+    if first_start is not None:
+        changed = changed.where(F.col("updated_at") > F.lit(first_start))
+    ends = (F.when(F.col("updated_at") <= F.lit(end), F.lit(end).cast("timestamp_ntz")) for _, end in windows)
+    return changed.withColumn("batch_until", F.coalesce(*ends))
+
+
 def incremental_load(spark: SparkSession, work_order: DataFrame, target: str,
                      windows: list[tuple[dt.datetime | None, dt.datetime]], stop_after: int | None = None) -> DataFrame:
     """Upsert ``work_order`` into ``target`` window by window, by ``updated_at`` watermark.
@@ -46,16 +57,20 @@ def incremental_load(spark: SparkSession, work_order: DataFrame, target: str,
     batches are the watermark: a restart resumes after the last one, so no window is skipped or applied twice, and a
     stop at any moment loses at most the window being written.  ``stop_after`` ends the run after that many windows.
     Returns the current rows.
+
+    The source isn't sorted by ``updated_at``, so finding one window's rows reads all of it.  When several windows wait,
+    one pass therefore sorts their rows into a folder per window, and each batch reads only its own.
     """
     schema = StructType(SCHEMAS["work_order"].fields + [StructField("batch_until", TimestampNTZType(), True)])
     table = KeyedTable(spark, target, "work_order_id", schema)
     done = table.committed()
-    waiting = [(start, end) for start, end in windows if done is None or _seconds(end) > done]
-    for start, end in waiting[:stop_after]:
-        batch = work_order.where(F.col("updated_at") <= F.lit(end))
-        if start is not None:
-            batch = batch.where(F.col("updated_at") > F.lit(start))
-        table.upsert(batch.withColumn("batch_until", F.lit(end).cast("timestamp_ntz")), _seconds(end))
+    waiting = [(start, end) for start, end in windows if done is None or _seconds(end) > done][:stop_after]
+    if waiting:
+        changed = _with_window(work_order, waiting)
+        if len(waiting) > 1:
+            changed = stored(changed, "intake_windows", ("batch_until",))
+        for _, end in waiting:
+            table.upsert(changed.where(F.col("batch_until") == F.lit(end).cast("timestamp_ntz")), _seconds(end))
     return table.read()
 
 

@@ -11,6 +11,7 @@ from mendspark.plans import rollout as plans
 from mendspark.plans.master import CUSTOMER_APPLY_CHANGES_SQL
 from mendspark.plans.quality import ENVIRONMENT_DIFF_CUSTOMERS_SQL, TARGET_FIT_CHECK_ITEMS_SQL
 from mendspark.session import new_run_dir
+from mendspark.sources import intake
 from mendspark.sources.storage import is_committed
 from mendspark.sources.tables import SCHEMAS
 from tests.conftest import assert_matches_sql, duckdb_rows, normalize_rows
@@ -51,6 +52,30 @@ def test_incremental_load_resumes_after_stop(spark, sf001):
     assert again.count() == final.count()
 
 
+def test_incremental_load_reads_the_source_once_for_all_waiting_windows(spark):
+    months = [dt.datetime(2021, month, 1) for month in range(2, 6)]
+    late = dt.timedelta(microseconds=1)
+    times = [(1, dt.datetime(2021, 1, 5)), (2, months[0]), (3, months[0] + late), (3, months[0] + late), (4, months[0]),
+             (4, months[2]), (5, None), (6, months[3] + late)]  # no order changed in the last window
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        seen.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(i, "r", 5, 1, None, None, "open", "x", None, t, None) for i, t in times])
+    source = spark.createDataFrame(rows.map(read), SCHEMAS["work_order"])
+    windows, target = intake.monthly_windows(months[0], months[3]), new_run_dir(spark, "test_incremental")
+    loaded = intake.incremental_load(spark, source, target, windows, stop_after=2)
+    assert seen.value == len(times)
+    assert sorted((r.work_order_id, r.batch_until) for r in loaded.collect()) == [
+        (1, months[0]), (2, months[0]), (3, months[1]), (4, months[0])]
+    loaded = intake.incremental_load(spark, source, target, windows)
+    assert seen.value == 2 * len(times)
+    assert sorted((r.work_order_id, r.batch_until) for r in loaded.collect()) == [
+        (1, months[0]), (2, months[0]), (3, months[1]), (4, months[2])]
+
+
 def test_golive_restart_reruns_only_unfinished_steps(spark, sf001):
     out = new_run_dir(spark, "test_golive")
     plans.run_golive_cutover(spark, sf001, out, steps=("fit_check", "caught_up"))
