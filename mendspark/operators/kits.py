material_kits: shuffle the lines twice instead of three times, and branches without ranks

Symptom: The query shuffled several times its input: the lines to drop repeated ones, again for their items' ranks, again to their orders, and each order's branches with a rank beside every item.
Evidence: 1,515,000 lines: 128 MB of shuffle written and 142 MB read, 754 CPU seconds a GB, 0.13 GB of disk, 1,515,004 rows read.
Fix: Items are ranked by their lines, and repeated lines drop out when an order's items are collected. Branches list their items in rank order already, so the ranks stay behind.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 310 s, shuffle 1.35 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.22 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 206 -> 203 MB; at 6 GB of input CPU 1145 -> 951 s, shuffle 8.25 -> 5.50 GB, spill 0.59 -> 0.40 GB, read 0.66 -> 1.31 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 839 -> 608 MB.

@@ -24,6 +24,7 @@ def closed_sets(transactions: list[list[int]], counts: list[int], least: int) ->
     """Every set of items that ``least`` transactions or more share, to which no item can be added without losing one.
 
     Each set is reached once, by prefix-preserving extension (Uno et al., "LCM: Linear time Closed itemset Miner", 2003).
+    Its items come in the order in which the transactions have them.
     Sets of transactions are the bits of integers; ``counts`` are kept as one such set per binary digit.
     """
     digits = [sum(1 << k for k, n in enumerate(counts) if n >> digit & 1) for digit in range(max(counts).bit_length())]
@@ -41,7 +42,8 @@ def closed_sets(transactions: list[list[int]], counts: list[int], least: int) ->
     while waiting:
         shared, last, able = waiting.pop()
         common = {k for k in able if not shared & ~using[items[k]]}
-        yield [items[k] for k in sorted(common)], size(shared)
+        in_common, one_of_them = {items[k] for k in common}, transactions[(shared & -shared).bit_length() - 1]
+        yield [item for item in one_of_them if item in in_common], size(shared)
         able = [k for k in able if k in common or size(shared & using[items[k]]) >= least]
         for k in able:
             if k > last and k not in common:
@@ -60,22 +62,21 @@ def _kits_of_items(table: pa.Table) -> pa.RecordBatch:
     item, orders = (table[name].to_numpy() for name in ("item", "orders"))
     lists = table["before"].combine_chunks()
     row = np.repeat(np.arange(len(item)), lists.value_lengths().to_numpy())
-    before, ranks = lists.flatten().to_numpy(), table["ranks"].combine_chunks().flatten().to_numpy()
+    before = lists.flatten().to_numpy()
     names, name = np.unique(before, return_inverse=True)
     _, pair = np.unique(np.searchsorted(item, item[row]) * len(names) + name, return_inverse=True)
     often = np.bincount(pair, orders[row])[pair] >= LEAST_ORDERS
     often &= np.bincount(row[often], minlength=len(item))[row] >= LEAST_ITEMS - 1
     ranked, work_orders = [], []
-    row, before, ranks = row[often], before[often], ranks[often]
+    row, before = row[often], before[often]
     of_item = np.flatnonzero(np.diff(item[row], prepend=item[row[:1]] - 1))
     for start, end in zip(of_item, [*of_item[1:], len(row)]):
         own = slice(start, end)
-        rank = {i: (r, i) for i, r in zip(before[own].tolist(), ranks[own].tolist())}
         firsts = np.flatnonzero(np.diff(row[own], prepend=-1))
         transactions = [part.tolist() for part in np.split(before[own], firsts[1:])]
         for items, n in closed_sets(transactions, orders[row[own][firsts]].tolist(), LEAST_ORDERS):
             if len(items) + 1 >= LEAST_ITEMS:
-                ranked.append([*sorted(items, key=rank.get), int(item[row[start]])])
+                ranked.append([*items, int(item[row[start]])])
                 work_orders.append(n)
     return pa.record_batch([pa.array(ranked, pa.list_(pa.int64())), pa.array(work_orders, pa.int64())], ["ranked", "work_orders"])
 
@@ -98,13 +99,14 @@ def _kits_of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def material_kits(material_line: DataFrame) -> DataFrame:
     """``(items, item_count, work_orders)`` for every kit: three items or more, all used on three orders or more, to which no
     further item can be added without losing an order.  Quantities and repeated lines don't matter."""
-    used = material_line.where("work_order_id IS NOT NULL AND item_id IS NOT NULL").select("work_order_id", "item_id").distinct()
+    used = material_line.where("work_order_id IS NOT NULL AND item_id IS NOT NULL").select("work_order_id", "item_id")
+    # Any ranking of the items gives the same kits, so repeated lines may count here and needn't be found first.
     often = used.groupBy("item_id").agg((-F.count("*")).alias("rank")).where(F.col("rank") <= -LEAST_ORDERS)
-    orders = (used.join(often, "item_id").groupBy("work_order_id").agg(F.array_sort(F.collect_list(F.struct("rank", "item_id"))).alias("used"))
-              .where(F.size("used") >= LEAST_ITEMS).select(F.col("used.item_id").alias("items"), F.col("used.rank").alias("ranks")))
+    orders = (used.join(often, "item_id").groupBy("work_order_id")
+              .agg(F.sort_array(F.collect_set(F.struct("rank", "item_id")))["item_id"].alias("items")).where(F.size("items") >= LEAST_ITEMS))
     before = F.col("place") - 1
     branches = (orders.withColumn("place", F.explode(F.sequence(F.lit(LEAST_ITEMS), F.size("items"))))
-                .groupBy(F.get("items", before).alias("item"), *(F.slice(c, F.lit(1), before).alias(name) for c, name in (("items", "before"), ("ranks", "ranks"))))
+                .groupBy(F.get("items", before).alias("item"), F.slice("items", F.lit(1), before).alias("before"))
                 .agg(F.count("*").alias("orders")))
     by_item = branches.repartition("item").sortWithinPartitions("item")
     found = stored(by_item.mapInArrow(_kits_of_sorted, "ranked array<long>, work_orders long"), "material_kits")

@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from mendspark.operators import kits
 from mendspark.operators.kits import _kits_of_sorted, closed_sets, material_kits
 from mendspark.plans.insight import material_kits as kits_job
 from mendspark.sources.tables import SCHEMAS, Tables
@@ -48,8 +49,8 @@ def test_kits_equal_those_of_all_intersections(spark, seed):
 
 def test_many_items_are_mined_together():
     # Items 100 to 1099 are each on the same three orders as 1 and 2; item 1100 has too few orders.
-    branches = [(item, [1, 2], [-9, -8], 3) for item in range(100, 1100)] + [(1100, [1, 2], [-9, -8], 2)]
-    columns = {name: list(values) for name, values in zip(("item", "before", "ranks", "orders"), zip(*branches))}
+    branches = [(item, [1, 2], 3) for item in range(100, 1100)] + [(1100, [1, 2], 2)]
+    columns = {name: list(values) for name, values in zip(("item", "before", "orders"), zip(*branches))}
     mined = list(_kits_of_sorted(iter(pa.table(columns).to_batches(max_chunksize=400))))
     assert len(mined) <= 4
     found = [row for batch in mined for row in batch.to_pylist()]
@@ -74,5 +75,23 @@ def test_kits_of_the_material_lines(spark, data_root, folder):
     assert found_kits(kits_job(spark, f"{data_root}/{folder}")) == plain_kits(orders)
 
 
+def test_lines_repeated_unevenly_and_missing_ids(spark):
+    random.seed(4)
+    orders = [frozenset(random.choices(range(12), k=random.randrange(1, 9))) for _ in range(80)]
+    used = [(k, item) for k, order in enumerate(orders) for item in order for _ in range(random.choice([1, 1, 2, 30]))]
+    used += [(None, 1), (1, None), (None, None)] * 3
+    rows = [(order, n, item, 1, None, None, None, None) for n, (order, item) in enumerate(used)]
+    assert found_kits(material_kits(spark.createDataFrame(rows, SCHEMAS["material_line"]))) == plain_kits(orders)
+
+
+def test_lines_are_shuffled_twice_before_they_are_mined(spark, monkeypatch):
+    """Once to the counts of their items and once to their orders; the others move counts and branches."""
+    mined, store = [], kits.stored
+    monkeypatch.setattr(kits, "stored", lambda df, job: mined.append(df) or store(df, job))
+    material_kits(lines(spark, [[1, 2, 3]] * 3))
+    plan = mined[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def test_no_lines(spark):
     assert material_kits(lines(spark, [[1]]).limit(0)).count() == 0
