@@ -83,9 +83,9 @@ def technician_daily_workload(process_event: DataFrame) -> DataFrame:
 
 def technician_sessions(process_event: DataFrame, gap_hours: int = 2) -> DataFrame:
     """Work sessions per technician: activity split where the log is silent for more than two hours."""
-    events = distinct_events(process_event.where(F.col("operator_id").isNotNull()))
-    with_start = sessionize(events.select("operator_id", "ts", "event_id", "work_order_id"),
-                            "operator_id", "ts", gap_hours * 3600)
+    logged = process_event.where(F.col("operator_id").isNotNull())
+    with_start = sessionize(distinct_events(logged).select("operator_id", "ts", "event_id", "work_order_id"),
+                            "operator_id", "ts", gap_hours * 3600, times=logged)  # copies have the times of their events
     return (with_start.groupBy("operator_id", "session_start")
             .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
                  F.count_distinct("work_order_id").alias("work_orders")))

@@ -111,24 +111,27 @@ def last_at_or_before(left: DataFrame, right: DataFrame, key: str, left_ts: str,
             .select("_row.*", F.coalesce("_same", "_before")["value"].alias(out)))
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, times: DataFrame | None = None) -> DataFrame:
     """Add ``session_start`` to every row with a ``key`` and a ``ts``: a session of a key starts at its
     first row and at every row more than ``gap_seconds`` after the key's previous row time (an exact gap
     stays in the session; equal times share a session).
 
     Buckets are ``gap`` wide, so a session can only start at the first row of a bucket.  A summary of one row per key
-    and bucket (first and last time) decides which buckets start one and carries the latest start forward; the rows
-    themselves are joined to it without being sorted by time.
+    and bucket (first and last time) decides which buckets start one and carries the latest start to those that don't;
+    the rows themselves are joined to these without being sorted by time.  The summary is made from ``times``, which has
+    the same keys and times as ``df``, however often: where ``df`` took work to make, pass the rows it was made from.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    rows = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-            .withColumn("_us", epoch_micros(F.col(ts)))
-            .withColumn("_b", _bucket("_us", gap)))
-    buckets = rows.groupBy(key, "_b").agg(F.min("_us").alias("_first_us"), F.min(ts).alias("_first_t"),
-                                          F.max("_us").alias("_last_us"))
+    rows, timed = (d.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+                   .withColumn("_us", epoch_micros(F.col(ts))).withColumn("_b", _bucket("_us", gap))
+                   for d in (df, df if times is None else times))
+    buckets = timed.groupBy(key, "_b").agg(F.min("_us").alias("_first_us"), F.min(ts).alias("_first_t"),
+                                           F.max("_us").alias("_last_us"))
     by_bucket = Window.partitionBy(key).orderBy("_b")
     prev_last = F.lag("_last_us").over(by_bucket)
-    starts = prev_last.isNull() | (F.col("_first_us") - prev_last > gap)
-    summary = (buckets.withColumn("_start", F.when(starts, F.col("_first_t")))
-               .select(key, "_b", F.max("_start").over(by_bucket).alias("session_start")))
-    return rows.join(summary, [key, "_b"]).select(*df.columns, "session_start")
+    continued = (buckets.withColumn("_starts", prev_last.isNull() | (F.col("_first_us") - prev_last > gap))
+                 .withColumn("_start", F.max(F.when(F.col("_starts"), F.col("_first_t"))).over(by_bucket))
+                 .where(~F.col("_starts")).select(key, "_b", "_start"))
+    first_in_bucket = F.min(ts).over(Window.partitionBy(key, "_b"))
+    return (rows.join(continued, [key, "_b"], "left")
+            .select(*df.columns, F.coalesce("_start", first_in_bucket).alias("session_start")))

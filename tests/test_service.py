@@ -86,6 +86,17 @@ def test_as_of_join_matches_brute_force(spark):
         assert got[i] == (min(later) if later else None)
 
 
+def test_sessions_count_resent_events_once(spark):
+    at = lambda minutes: dt.datetime(2022, 1, 1) + dt.timedelta(minutes=minutes)
+    logged = [(1, 10, 7, at(0)), (2, 10, 7, at(120)), (3, 11, 7, at(240)), (4, 10, 7, at(361)), (5, None, 8, at(5)), (6, 12, None, at(5))]
+    rows = [(event, order, "accepted", t, t + late, operator, None)
+            for event, order, operator, t in logged for late in (dt.timedelta(0), dt.timedelta(days=event))]
+    sessions = svc.technician_sessions(spark.createDataFrame(rows, SCHEMAS["process_event"]))
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(event_id") == 1  # copies are looked for once
+    assert sorted(map(tuple, sessions.collect())) == [(7, at(0), at(240), 3, 2), (7, at(361), at(361), 1, 1), (8, at(5), at(5), 1, 0)]
+
+
 def test_sessions_matches_brute_force(spark):
     import random
     rnd = random.Random(3)

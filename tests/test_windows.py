@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from mendspark.operators.windows import max_in_window, sessionize
 
 START = dt.datetime(2022, 1, 1)
@@ -25,9 +27,12 @@ def test_most_rows_in_a_window(spark):
             assert got[key] == (len(times), most, min(t for t in times if inside[t] == most))
 
 
-def test_sessions(spark):
+@pytest.mark.parametrize("repeats", [0, 3])
+def test_sessions(spark, repeats):
     rows = made_up_times(5)
-    got = sessionize(spark.createDataFrame(rows, "k long, t timestamp_ntz"), "k", "t", 20).collect()
+    frame = lambda rows: spark.createDataFrame(rows, "k long, t timestamp_ntz")
+    nulls = [(None, START), (1, None)]
+    got = sessionize(frame(rows + nulls), "k", "t", 20, frame(rows * repeats + nulls) if repeats else None).collect()
     want = []
     for key in {k for k, _ in rows}:
         before = start = None
